@@ -104,14 +104,14 @@ def first_write(ok: DataFrame, spec: EntitySpec, stored_keys: DataFrame | None =
     return winners
 
 
-def bronze_rows(winners: DataFrame, spec: EntitySpec, ingest_time) -> DataFrame:
+def bronze_rows(winners: DataFrame, spec: EntitySpec, ingest_time, keep: list[str] | None = None) -> DataFrame:
     """Bronze table rows: contract columns in order, then ``_rescued_data``,
     ``_ingested_at`` (the job's clock) and ``_schema_version`` (the observed
-    per-entity version of the winning record)."""
+    per-entity version of the winning record), then the ``keep`` columns."""
     cols = [F.col(c.name) for c in spec.columns]
     return winners.select(*cols, "_rescued_data",
                           F.lit(ingest_time).cast("timestamp_ntz").alias("_ingested_at"),
-                          F.col("version").cast("int").alias("_schema_version"))
+                          F.col("version").cast("int").alias("_schema_version"), *(keep or []))
 
 
 def bronze_schema(spec: EntitySpec) -> str:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, load_contracts
@@ -38,9 +38,10 @@ TABLES = ("staging", "history", "loads", "quarantine", "registry", "accounting")
 class LakeStore:
     """Locations of the tables under one output root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, on_write=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.on_write = on_write
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -48,35 +49,40 @@ class LakeStore:
     def bronze_path(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 
-    def _exists(self, path: str) -> bool:
+    def _has_data(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        if not fs.exists(hpath):
+            return False
+        return len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/_batch_id=*/*.parquet"))) > 0
 
-    def read(self, path: str, before: int | None = None, at: int | None = None) -> DataFrame | None:
+    def read(self, path: str, before: int | None = None, among: list[int] | None = None) -> DataFrame | None:
         """Rows of a batch-partitioned table, optionally only batches below
-        ``before`` or of batch ``at``; None when nothing was written yet."""
-        if not self._exists(path):
+        ``before`` or among ``among``; None when no rows were written yet."""
+        if not self._has_data(path):
             return None
         df = self.spark.read.parquet(path)
         if before is not None:
             df = df.filter(F.col("_batch_id") < before)
-        if at is not None:
-            df = df.filter(F.col("_batch_id") == at)
+        if among is not None:
+            df = df.filter(F.col("_batch_id").isin(among))
         return df
 
-    def write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch_id").parquet(path))
+    def write(self, df: DataFrame, path: str) -> None:
+        """Overwrite the batch partitions present in ``df`` (column _batch_id)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch_id").parquet(path))
+        if self.on_write is not None:
+            self.on_write(path)
 
     def registry_before(self, batch_id: int) -> DataFrame | None:
-        """The registry stored by the latest batch below ``batch_id``."""
+        """Per entity, the registry row of its latest batch below ``batch_id``."""
         reg = self.read(self.path("registry"), before=batch_id)
         if reg is None:
             return None
-        latest = reg.agg(F.max("_batch_id").alias("_batch_id"))
-        return reg.join(F.broadcast(latest), "_batch_id").drop("_batch_id")
+        latest = reg.groupBy("entity").agg(F.max("_batch_id").alias("_batch_id"))
+        return reg.join(latest, ["entity", "_batch_id"]).drop("_batch_id")
 
     def bronze(self, entity: str, before: int | None = None) -> DataFrame | None:
         df = self.read(self.bronze_path(entity), before=before)
@@ -86,92 +92,134 @@ class LakeStore:
 def stage_records(landed: DataFrame) -> DataFrame:
     """Records of the landings with their payload as a variant object; the
     landing's text is kept only where the record did not parse."""
-    recs = event_records(landed, keep_body=True)
+    recs = event_records(landed.select("file_name", "landed_at", "body", "_batch_id"), keep_body=True,
+                         carry=("_batch_id",))
     return recs.select("file_name", "landed_at", "line_no", "entity", "parse_ok",
                        F.to_variant_object("fields").alias("payload"),
-                       F.when(~F.col("parse_ok"), F.col("body")).alias("body"))
-
-
-def _unstage(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
-        "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
-
-
-def ingest_batch(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpec], root: str,
-                 batch_id: int = 0, clock: dt.datetime = DEFAULT_CLOCK, slices: int | None = None) -> DataFrame:
-    """Ingest one batch of landings into the tables under ``root``.
-
-    Returns the batch's accounting, read back from storage.
+                       F.when(~F.col("parse_ok"), F.col("body")).alias("body"), "_batch_id")
+
+
+def _registry_rows(hist: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Registry state of each entity after each batch in which it had records."""
+    order = F.struct("landed_at", "file_name", "line_no")
+    per_batch = hist.groupBy("entity", "_batch_id").agg(
+        F.max_by(F.struct("fingerprint", "columns", "version"), order).alias("_l"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(F.col("changed") | F.col("is_first"), F.col("landed_at"))).alias("_c"))
+    if prior is not None:
+        p = prior.select("entity", F.col("records").alias("_p_records"), F.col("changed_at").alias("_p_changed"))
+        per_batch = per_batch.join(F.broadcast(p), "entity", "left")
+    else:
+        per_batch = per_batch.withColumn("_p_records", F.lit(0).cast("bigint")).withColumn(
+            "_p_changed", F.lit(None).cast("timestamp_ntz"))
+    # One row per entity and batch: small enough for an entity-wide window.
+    w = Window.partitionBy("entity").orderBy("_batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(
+        "entity", "_l.fingerprint", "_l.columns", "_l.version",
+        (F.coalesce("_p_records", F.lit(0)) + F.sum("_n").over(w)).alias("records"),
+        F.greatest(F.col("_p_changed"), F.max("_c").over(w)).alias("changed_at"), "_batch_id")
+
+
+def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpec], root: str,
+                   batch_of=None, batch_id: int = 0, clock: dt.datetime = DEFAULT_CLOCK,
+                   slices: int | None = None, on_write=None) -> list[int]:
+    """Ingest landings into the tables under ``root`` as one or more batches.
+
+    ``batch_of`` is a column expression over the landings giving each its
+    batch id (ids must grow with landing time); without it every landing
+    belongs to batch ``batch_id``. All batches are processed in one pass and
+    give the tables that ingesting them one after another would give. Returns
+    the batch ids written. ``on_write(path)`` runs after each table write
+    (used to inject failures).
     """
     spark = landed.sparkSession
     specs = contracts if isinstance(contracts, dict) else load_contracts(contracts)
-    store = LakeStore(spark, root)
+    store = LakeStore(spark, root, on_write)
     known_names = list(specs)
+    if batch_of is None:
+        landed = landed.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        batch_ids = [batch_id]
+    else:
+        landed = landed.withColumn("_batch_id", batch_of.cast("bigint"))
+        # The run's batch ids: one per batch, a short list.
+        batch_ids = [r[0] for r in landed.select("_batch_id").distinct().orderBy("_batch_id").collect()]
+    if not batch_ids:
+        return []
+    first = batch_ids[0]
+
+    store.write(stage_records(landed), store.path("staging"))
+    staged = store.read(store.path("staging"), among=batch_ids)
+    staged = staged.withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
+        "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
 
-    store.write(stage_records(landed), store.path("staging"), batch_id)
-    staged = _unstage(store.read(store.path("staging"), at=batch_id).drop("_batch_id"))
-
-    prior = store.registry_before(batch_id)
-    stored = {e: store.bronze(e, before=batch_id) for e in specs}
+    prior = store.registry_before(first)
+    stored = {e: store.bronze(e, before=first) for e in specs}
     stored = {e: df for e, df in stored.items() if df is not None}
     known = staged.filter(F.col("parse_ok") & F.col("entity").isin(known_names))
-    arrivals = known.select("entity", "landed_at")
-    versioned = drift.assign_versions(known, prior, slices, arrivals)
+    versioned = drift.assign_versions(known, prior, slices, known.select("entity", "landed_at"))
     parts = []
     for e, spec in specs.items():
         parts.append(ingest.conform(versioned.filter(F.col("entity") == e), spec).select(
             "file_name", "landed_at", "line_no", "entity", "fingerprint", "field_names", "version", "changed",
             "is_first", F.array_join(F.array_sort(F.array_except("columns", "prev_columns")), ",").alias("added"),
             F.array_join(F.array_sort(F.array_except("prev_columns", "columns")), ",").alias("dropped"),
-            "columns", "record_key", "status", "payload"))
+            "columns", "record_key", "status", "payload", "_batch_id"))
     hist = parts[0]
     for p in parts[1:]:
         hist = hist.unionByName(p)
-    store.write(hist, store.path("history"), batch_id)
-    hist = store.read(store.path("history"), at=batch_id).drop("_batch_id")
-
-    rehydrated = hist.withColumn("fields", F.col("payload").try_cast("map<string, variant>"))
-    for e, spec in specs.items():
-        conformed = ingest.conform(rehydrated.filter(F.col("entity") == e), spec)
-        keep = ["file_name", "landed_at", "line_no", "entity", "version", "record_key",
-                *spec.column_names, "_rescued_data"]
-        winners = ingest.first_write(conformed.filter(F.col("status") == "ok").select(*keep), spec,
-                                     stored.get(e))
-        store.write(ingest.bronze_rows(winners, spec, clock), store.bronze_path(e), batch_id)
-    loads = None
-    for e, spec in specs.items():
-        b = store.read(store.bronze_path(e), at=batch_id)
-        part = b.select(F.lit(e).alias("entity"), F.col(spec.key).cast("string").alias("record_key"))
-        loads = part if loads is None else loads.unionByName(part)
-    winners_id = hist.filter(F.col("status") == "ok").groupBy("entity", "record_key").agg(
-        F.min(F.struct("landed_at", "file_name", "line_no")).alias("w"))
-    loads = loads.join(winners_id, ["entity", "record_key"]).select(
-        "entity", "record_key", "w.file_name", "w.landed_at", "w.line_no")
-    store.write(loads, store.path("loads"), batch_id)
+    store.write(hist, store.path("history"))
+    hist = store.read(store.path("history"), among=batch_ids)
+
+    loads = []
+    if hist is not None:
+        rehydrated = hist.withColumn("fields", F.col("payload").try_cast("map<string, variant>"))
+        for e, spec in specs.items():
+            conformed = ingest.conform(rehydrated.filter(F.col("entity") == e), spec)
+            keep = ["file_name", "landed_at", "line_no", "entity", "version", "record_key",
+                    *spec.column_names, "_rescued_data", "_batch_id"]
+            winners = ingest.first_write(conformed.filter(F.col("status") == "ok").select(*keep), spec,
+                                         stored.get(e))
+            store.write(ingest.bronze_rows(winners, spec, clock, keep=["_batch_id"]), store.bronze_path(e))
+            loads.append(winners.select("entity", "record_key", "file_name", "landed_at", "line_no", "_batch_id"))
+    if loads:
+        loaded = loads[0]
+        for p in loads[1:]:
+            loaded = loaded.unionByName(p)
+        store.write(loaded, store.path("loads"))
 
     early = staged.filter(~F.col("entity").isin(known_names) | ~F.col("parse_ok")).select(
         "file_name", "landed_at", "line_no", "entity",
         F.when(~F.col("entity").isin(known_names), "unknown_entity").otherwise("malformed_json").alias("reason"),
-        F.coalesce("body", F.to_json("payload")).alias("body"))
-    late = hist.filter(F.col("status") != "ok").select(
-        "file_name", "landed_at", "line_no", "entity", F.col("status").alias("reason"),
-        F.to_json("payload").alias("body"))
-    store.write(early.unionByName(late), store.path("quarantine"), batch_id)
-
-    state = drift.registry_state(hist, prior)
-    store.write(state, store.path("registry"), batch_id)
-
-    records = staged.groupBy("entity").agg(F.count(F.lit(1)).alias("records"))
-    rejected = store.read(store.path("quarantine"), at=batch_id).groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rejected"))
-    loaded = store.read(store.path("loads"), at=batch_id).groupBy("entity").agg(F.count(F.lit(1)).alias("loaded"))
-    acct = (records.join(loaded, "entity", "left").join(rejected, "entity", "left")
-            .select("entity", "records", F.coalesce("loaded", F.lit(0)).alias("loaded"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected")))
-    acct = acct.select("entity", "records", "loaded",
-                       (F.col("records") - F.col("loaded") - F.col("rejected")).alias("duplicates"), "rejected")
-    store.write(acct, store.path("accounting"), batch_id)
-    return store.read(store.path("accounting"), at=batch_id).drop("_batch_id")
+        F.coalesce("body", F.to_json("payload")).alias("body"), "_batch_id")
+    rejects = early
+    if hist is not None:
+        rejects = early.unionByName(hist.filter(F.col("status") != "ok").select(
+            "file_name", "landed_at", "line_no", "entity", F.col("status").alias("reason"),
+            F.to_json("payload").alias("body"), "_batch_id"))
+        store.write(_registry_rows(hist, prior), store.path("registry"))
+    store.write(rejects, store.path("quarantine"))
+
+    counts = staged.groupBy("_batch_id", "entity").agg(F.count(F.lit(1)).alias("records"))
+    for name, table in (("loaded", "loads"), ("rejected", "quarantine")):
+        t = store.read(store.path(table), among=batch_ids)
+        if t is None:
+            counts = counts.withColumn(name, F.lit(0).cast("bigint"))
+        else:
+            c = t.groupBy("_batch_id", "entity").agg(F.count(F.lit(1)).alias(name))
+            counts = counts.join(c, ["_batch_id", "entity"], "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    acct = counts.select("entity", "records", "loaded",
+                         (F.col("records") - F.col("loaded") - F.col("rejected")).alias("duplicates"),
+                         "rejected", "_batch_id")
+    store.write(acct, store.path("accounting"))
+    return batch_ids
+
+
+def ingest_batch(landed: DataFrame, contracts, root: str, batch_id: int = 0,
+                 clock: dt.datetime = DEFAULT_CLOCK, slices: int | None = None, on_write=None) -> DataFrame:
+    """Ingest one batch of landings; returns the batch's accounting."""
+    ingest_batches(landed, contracts, root, None, batch_id, clock, slices, on_write)
+    return LakeStore(landed.sparkSession, root).read(f"{root.rstrip('/')}/accounting", among=[batch_id]).drop(
+        "_batch_id")
 
 
 def accounting(root: str, spark: SparkSession) -> DataFrame:
@@ -187,6 +235,11 @@ def stored_tables(spark: SparkSession, root: str, specs: dict[str, EntitySpec])
     return {e: store.bronze(e) for e in specs}
 
 
+def day_batch(ts):
+    """Batch id of a landing time: its UTC date as yyyyMMdd."""
+    return F.date_format(ts, "yyyyMMdd").cast("bigint")
+
+
 def day_batches(landed: DataFrame) -> list[dt.date]:
     """Distinct UTC landing dates, in order: one batch per day."""
     return [r[0] for r in landed.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]

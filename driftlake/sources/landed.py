@@ -55,9 +55,10 @@ def _explode(landed: DataFrame, nan: str, extra: list[str]) -> DataFrame:
     per_line = f"transform(_lines, x -> {object_sql('x', nan)})"
     pick = (f"element_at(transform(array(_objs), o -> case when size(o) > 0 and "
             f"forall(o, p -> p is not null) then o else array({object_sql('body', nan, '_b')}) end), 1)")
+    through = [c for c in extra if c != "body"]
     staged = (landed.filter(F.col("file_name").endswith(".json"))
-              .select("file_name", "landed_at", "body", F.expr(lines).alias("_lines"))
-              .select("file_name", "landed_at", "body", F.expr(per_line).alias("_objs"))
+              .select("file_name", "landed_at", "body", *through, F.expr(lines).alias("_lines"))
+              .select("file_name", "landed_at", "body", *through, F.expr(per_line).alias("_objs"))
               .select("file_name", "landed_at", *extra, F.expr(pick).alias("_records")))
     return (staged.select("file_name", "landed_at", *extra,
                           F.posexplode("_records").alias("pos", "fields"))
@@ -66,15 +67,15 @@ def _explode(landed: DataFrame, nan: str, extra: list[str]) -> DataFrame:
                     F.col("fields").isNotNull().alias("parse_ok"), "fields", *extra))
 
 
-def event_records(landed: DataFrame, keep_body: bool = False) -> DataFrame:
+def event_records(landed: DataFrame, keep_body: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per JSON event of every ``.json`` landing.
 
     Columns: file_name, landed_at, line_no, entity, parse_ok, fields
     (``map<string, variant>``, NULL when parse_ok is false), field_names
     (sorted, comma-joined; NULL when parse_ok is false) and, with
-    ``keep_body``, the landing's body.
+    ``keep_body``, the landing's body; ``carry`` names landing columns to keep.
     """
-    out = _explode(landed, "null", ["body"] if keep_body else [])
+    out = _explode(landed, "null", (["body"] if keep_body else []) + list(carry))
     return out.withColumn("field_names", names_text(sorted_names(F.col("fields"))))
 
 
@@ -88,3 +89,12 @@ def nan_fields(landed: DataFrame) -> DataFrame:
 
     return marked.select("file_name", "landed_at", "line_no", "entity", "parse_ok",
                          F.map_keys(F.map_filter("fields", is_nan)).alias("nan_fields"))
+
+
+def read_event_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Events written as JSON Lines under one ``entity=<name>`` folder per
+    entity: one record per line, with the entity taken from the folder."""
+    lines = spark.read.text(path)
+    return (lines.select("entity", F.expr(object_sql("value")).alias("fields"))
+            .withColumn("parse_ok", F.col("fields").isNotNull())
+            .withColumn("field_names", names_text(sorted_names(F.col("fields")))))
