@@ -2,10 +2,12 @@
 
 ``IngestRun`` wires the operators together: landings → event records →
 versions → conformed records → rejects and first writes → bronze tables →
-silver and gold. Every property is a lazy DataFrame; nothing is computed until
-an action runs, and Catalyst prunes what a query does not use. An entity's
-bronze table only parses that entity's files: the entity filter is pushed
-through the versioning window (entity is its partition key) down to the scan.
+silver and gold. Every property is a lazy DataFrame, and Catalyst prunes what a
+query does not use. The versioned records feed four entity branches (and the
+rejects), so by default they are computed once and checkpointed to the shared
+folder named by ``spark.checkpoint.dir``; with ``materialize=False`` each
+branch instead pushes its entity filter through the versioning window (entity
+is its partition key) down to the scan and parses only its own files.
 
 The same wiring serves the batch job, which writes the results
 (``plans.jobs``), and the streaming job, which runs it per micro-batch with
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, entities_frame, load_contracts
 from driftlake.operators import commerce, drift, ingest
+from driftlake.session import shared_dir
 from driftlake.sources.landed import entity_prefix, event_records
 
 # Clock of the ingest when a job is given none: stamps _ingested_at and stands
@@ -39,7 +42,8 @@ class IngestRun:
 
     def __init__(self, landed: DataFrame, contracts: DataFrame | dict[str, EntitySpec],
                  clock: dt.datetime = DEFAULT_CLOCK, prior: DataFrame | None = None,
-                 stored: dict[str, DataFrame] | None = None, slices: int | None = None):
+                 stored: dict[str, DataFrame] | None = None, slices: int | None = None,
+                 materialize: bool = True):
         self.spark = landed.sparkSession
         self.landed = landed
         self.specs = contracts if isinstance(contracts, dict) else load_contracts(contracts)
@@ -47,6 +51,7 @@ class IngestRun:
         self.prior = prior
         self.stored = stored or {}
         self.slices = slices
+        self.materialize = materialize
 
     # ---- records and drift -------------------------------------------------
     @cached_property
@@ -68,7 +73,14 @@ class IngestRun:
 
     @cached_property
     def versioned(self) -> DataFrame:
-        return drift.assign_versions(self.known, self.prior, self.slices, self.arrivals)
+        """Versioned records. With ``materialize`` they are computed once and
+        checkpointed to the shared folder, so the four entity branches of a
+        plan read them instead of parsing and versioning again."""
+        out = drift.assign_versions(self.known, self.prior, self.slices, self.arrivals)
+        if self.materialize:
+            shared_dir(self.spark)
+            out = out.checkpoint(eager=True)
+        return out
 
     @cached_property
     def registry_state(self) -> DataFrame:
