@@ -141,3 +141,145 @@ def approx_landing_latency_quantiles(spark: SparkSession, folder: str) -> DataFr
     return lat.groupBy("entity").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
         "entity", "records", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"),
         F.col("q")[2].alias("p99_s"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+# Records of every .json landing: JSON Lines when every non-blank line is an
+# object, else the whole body as one record.
+EVENT_RECORDS_CTE = r"""
+landings AS (
+  SELECT file_name, landed_at, body,
+         list_filter(list_transform(string_split(body, chr(10)),
+                                    lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS lines
+  FROM landed_files WHERE file_name LIKE '%.json'
+),
+shaped AS (
+  SELECT *, len(lines) > 0 AND list_bool_and(list_transform(
+              lines, lambda x: coalesce(try(json_valid(x) AND json_type(x) = 'OBJECT'), false))) AS per_line
+  FROM landings
+),
+docs AS (
+  SELECT file_name, landed_at, unnest(lines) AS doc, unnest(range(1, len(lines) + 1)) AS i
+  FROM shaped WHERE per_line
+  UNION ALL
+  SELECT file_name, landed_at, body AS doc, 1 AS i FROM shaped WHERE NOT per_line
+),
+records AS (
+  SELECT file_name, CAST(landed_at AS TIMESTAMP) AS landed_at, CAST(i AS INTEGER) AS line_no,
+         split_part(file_name, '_', 1) AS entity,
+         coalesce(try(json_valid(doc) AND json_type(doc) = 'OBJECT'), false) AS parse_ok, doc
+  FROM docs
+),
+parsed AS (
+  SELECT *, list_sort(list_distinct(json_keys(doc))) AS names,
+         array_to_string(list_sort(list_distinct(json_keys(doc))), ',') AS field_names
+  FROM records
+  WHERE parse_ok AND entity IN (SELECT DISTINCT entity FROM entity_contracts)
+),
+lagged AS (
+  SELECT *, md5(field_names) AS fingerprint,
+         lag(md5(field_names)) OVER w AS prev_fp, lag(names) OVER w AS prev_names
+  FROM parsed
+  WINDOW w AS (PARTITION BY entity ORDER BY landed_at, file_name, line_no)
+),
+versioned AS (
+  -- Exact copies of a landing tie in arrival order; the range frame counts them together.
+  SELECT *, CAST(1 + sum(CASE WHEN prev_fp IS NOT NULL AND fingerprint <> prev_fp THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY entity ORDER BY landed_at, file_name, line_no
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version
+  FROM lagged
+)
+"""
+
+JSON_EVENT_SOURCE_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT file_name, landed_at, line_no, entity, parse_ok,
+       CASE WHEN parse_ok THEN array_to_string(list_sort(list_distinct(json_keys(doc))), ',') END AS field_names
+FROM records
+"""
+
+ROUTE_ENTITIES_SQL = """
+SELECT split_part(file_name, '_', 1) AS prefix,
+       CASE WHEN NOT suffix(file_name, '.json') THEN 'ignored'
+            WHEN split_part(file_name, '_', 1) IN (SELECT entity FROM entity_contracts) THEN 'routed'
+            ELSE 'unknown' END AS disposition,
+       count(*) AS files
+FROM landed_files GROUP BY ALL
+"""
+
+INFER_EVENT_SCHEMA_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT file_name, landed_at, line_no, entity, field_names AS columns FROM parsed
+"""
+
+SCHEMA_FINGERPRINT_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT entity, md5(field_names) AS fingerprint, any_value(field_names) AS columns, count(*) AS records,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM parsed GROUP BY entity, md5(field_names)
+"""
+
+ASSIGN_SCHEMA_VERSION_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT file_name, landed_at, line_no, entity, fingerprint, version FROM versioned
+"""
+
+SCHEMA_DIFF_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT file_name, landed_at, line_no, entity, version,
+       array_to_string(list_sort(list_filter(names, lambda x: NOT list_contains(prev_names, x))), ',') AS added,
+       array_to_string(list_sort(list_filter(prev_names, lambda x: NOT list_contains(names, x))), ',') AS dropped
+FROM versioned WHERE prev_fp IS NOT NULL AND fingerprint <> prev_fp
+"""
+
+DRIFT_LOG_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+diffs AS (
+  SELECT *, prev_fp IS NOT NULL AND fingerprint <> prev_fp AS changed,
+         array_to_string(list_sort(list_filter(names, lambda x: NOT list_contains(prev_names, x))), ',') AS added,
+         array_to_string(list_sort(list_filter(prev_names, lambda x: NOT list_contains(names, x))), ',') AS dropped
+  FROM versioned
+)
+SELECT file_name, landed_at, line_no, entity, version,
+       CASE WHEN changed THEN 'DRIFT' ELSE 'OK' END AS status,
+       CASE WHEN changed THEN concat_ws(' | ', CASE WHEN added <> '' THEN 'added: ' || added END,
+                                        CASE WHEN dropped <> '' THEN 'dropped: ' || dropped END)
+            ELSE '' END AS detail
+FROM diffs
+"""
+
+SCHEMA_REGISTRY_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+last AS (
+  SELECT entity, arg_max(fingerprint, (landed_at, file_name, line_no)) AS fingerprint,
+         arg_max(field_names, (landed_at, file_name, line_no)) AS columns,
+         max(version) AS version, count(*) AS records
+  FROM versioned GROUP BY entity
+)
+SELECT e.entity, l.fingerprint, coalesce(l.columns, '') AS columns,
+       CAST(coalesce(l.version, 0) AS INTEGER) AS version, CAST(coalesce(l.records, 0) AS BIGINT) AS records
+FROM (SELECT DISTINCT entity FROM entity_contracts) e LEFT JOIN last l USING (entity)
+"""
+
+DRIFTED_TABLES_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT 'bronze.' || entity AS table_name FROM versioned GROUP BY entity HAVING max(version) > 1
+"""
+
+DRIFT_RATE_BY_DAY_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT entity, CAST(landed_at AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE prev_fp IS NOT NULL AND fingerprint <> prev_fp) AS drifts,
+       count(DISTINCT fingerprint) AS shapes
+FROM versioned GROUP BY ALL
+"""
+
+LAST_SCHEMA_CHANGE_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT strftime(coalesce(max(landed_at) FILTER (WHERE prev_fp IS NULL OR fingerprint <> prev_fp),
+                         TIMESTAMP '2026-05-02 00:00:00'), '%Y-%m-%d %H:%M') AS last_change
+FROM versioned
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH per_file AS (
+  SELECT split_part(file_name, '_', 1) AS prefix, file_name, count(*) AS n,
+         (epoch_us(max(landed_at)) - epoch_us(min(landed_at))) / 1e6 AS gap
+  FROM landed_files GROUP BY ALL
+)
+SELECT prefix, CAST(sum(n) AS BIGINT) AS landings, count(*) AS files,
+       count(*) FILTER (WHERE n >= 2) AS redelivered_files,
+       CAST(coalesce(max(gap) FILTER (WHERE n >= 2), 0) AS DOUBLE) AS max_gap_seconds
+FROM per_file GROUP BY prefix
+"""

@@ -98,3 +98,44 @@ def backfill_replay_gold(spark: SparkSession, folder: str, root: str | None = No
     bronze = jobs.stored_tables(spark, root, specs)
     silver = commerce.cleaned_orders(bronze["orders"], bronze["customers"], bronze["items"], bronze["payments"])
     return commerce.state_revenue(silver)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+COMPOSITE_EVENT_KEYS_SQL = """
+SELECT 'items' AS entity, order_id, CAST(order_item_id AS INTEGER) AS seq,
+       order_id || '_' || CAST(order_item_id AS VARCHAR) AS event_key FROM raw_order_items
+UNION ALL
+SELECT 'payments', order_id, CAST(payment_sequential AS INTEGER),
+       order_id || '_' || CAST(payment_sequential AS VARCHAR) FROM raw_payments
+"""
+
+BACKFILL_ENTITY_EVENTS_SQL = """
+WITH matched AS (
+  SELECT o.order_id, o.customer_id FROM raw_orders o JOIN raw_customers c ON c.customer_id = o.customer_id
+),
+items AS (
+  SELECT i.order_id, i.order_item_id,
+         row_number() OVER (PARTITION BY i.order_id ORDER BY i.order_item_id, i.price, i.freight_value) AS n
+  FROM raw_order_items i JOIN matched m USING (order_id)
+),
+counts AS (SELECT order_id, count(*) AS k FROM items GROUP BY order_id),
+pays AS (
+  SELECT p.order_id, p.payment_sequential,
+         row_number() OVER (PARTITION BY p.order_id ORDER BY p.payment_sequential, p.payment_type,
+                            p.payment_installments) AS n
+  FROM raw_payments p JOIN matched m USING (order_id)
+)
+SELECT order_id, 0 AS position, 'customers' AS entity, customer_id AS event_key,
+       'customer_city,customer_id,customer_state,emitted_at,schema_version' AS field_names FROM matched
+UNION ALL
+SELECT order_id, 1, 'orders', order_id, 'customer_id,emitted_at,order_id,order_status,schema_version' FROM matched
+UNION ALL
+SELECT order_id, CAST(1 + n AS INTEGER), 'items', order_id || '_' || CAST(order_item_id AS VARCHAR),
+       'emitted_at,freight_value,order_id,order_item_id,price,schema_version' FROM items
+UNION ALL
+SELECT p.order_id, CAST(1 + p.n + coalesce(c.k, 0) AS INTEGER), 'payments',
+       p.order_id || '_' || CAST(p.payment_sequential AS VARCHAR),
+       'emitted_at,order_id,payment_id,payment_installments,payment_type,schema_version'
+FROM pays p LEFT JOIN counts c USING (order_id)
+"""

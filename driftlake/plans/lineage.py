@@ -112,3 +112,65 @@ def catalog_script_mismatch(spark: SparkSession, folder: str, layers=("silver",
     return both.filter(F.col("_d").isNull() | F.col("_c").isNull()).select(
         F.col("node").alias("table_name"),
         F.when(F.col("_c").isNull(), "no_catalog").otherwise("no_script").alias("issue"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+VIEW_BLOCKS_CTE = r"""
+blocks AS (
+  SELECT unnest(b[2:]) AS block
+  FROM (SELECT regexp_split_to_array(sql_text, '(?i)CREATE (?:OR REPLACE )?VIEW ') AS b FROM view_scripts)
+),
+targeted AS (
+  SELECT regexp_extract(block, '^\s*([a-zA-Z0-9_]+\.[a-zA-Z0-9_]+)', 1) AS dst, block FROM blocks
+),
+edges AS (
+  SELECT DISTINCT src, dst FROM (
+    SELECT dst, unnest(regexp_extract_all(block, '\b((?:bronze|silver|gold)\.[a-zA-Z0-9_]+)\b', 1)) AS src
+    FROM targeted WHERE dst <> '')
+  WHERE src <> dst
+)
+"""
+
+VIEW_LINEAGE_EDGES_SQL = "WITH " + VIEW_BLOCKS_CTE + "SELECT src, dst FROM edges"
+
+COLUMN_CATALOG_SQL = """
+SELECT table_schema, table_name, count(*) AS column_count,
+       string_agg(column_name || ' ' || replace(replace(data_type, 'character varying', 'varchar'),
+                                                'timestamp without time zone', 'timestamp'),
+                  ', ' ORDER BY ordinal_position) AS columns
+FROM (SELECT DISTINCT * FROM catalog_columns WHERE table_schema IN ('bronze', 'silver', 'gold'))
+GROUP BY table_schema, table_name
+"""
+
+CATALOG_SCRIPT_MISMATCH_SQL = "WITH " + VIEW_BLOCKS_CTE + """,
+defined AS (SELECT DISTINCT dst AS node FROM targeted WHERE dst <> ''),
+catalogued AS (SELECT DISTINCT table_schema || '.' || table_name AS node FROM catalog_columns
+               WHERE table_schema IN ('silver', 'gold'))
+SELECT coalesce(d.node, c.node) AS table_name, CASE WHEN c.node IS NULL THEN 'no_catalog' ELSE 'no_script' END AS issue
+FROM defined d FULL JOIN catalogued c ON d.node = c.node
+WHERE (d.node IS NULL OR c.node IS NULL) AND split_part(coalesce(d.node, c.node), '.', 1) IN ('silver', 'gold')
+"""
+
+LINEAGE_DEPTH_SQL = "WITH RECURSIVE " + VIEW_BLOCKS_CTE + """,
+nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
+walk(node, depth) AS (
+  SELECT node, 0 FROM nodes WHERE starts_with(node, 'bronze.')
+  UNION
+  SELECT e.dst, w.depth + 1 FROM walk w JOIN edges e ON e.src = w.node
+  WHERE w.depth < (SELECT count(*) FROM nodes)
+)
+SELECT n.node, CAST(min(w.depth) AS INTEGER) AS depth FROM nodes n LEFT JOIN walk w USING (node) GROUP BY n.node
+"""
+
+LINEAGE_UPSTREAM_SOURCES_SQL = "WITH RECURSIVE " + VIEW_BLOCKS_CTE + """,
+reach(source, node) AS (
+  SELECT src, dst FROM edges WHERE starts_with(src, 'bronze.')
+  UNION
+  SELECT r.source, e.dst FROM reach r JOIN edges e ON e.src = r.node
+),
+targets AS (SELECT DISTINCT dst AS node FROM edges)
+SELECT t.node, coalesce(string_agg(DISTINCT r.source, ',' ORDER BY r.source), '') AS bronze_sources,
+       count(DISTINCT r.source) AS source_count
+FROM targets t LEFT JOIN reach r USING (node) GROUP BY t.node
+"""
