@@ -117,3 +117,88 @@ def test_silver_and_gold(spark, case):
             assert gold[k][c] == v, (k, c, gold[k][c], v)
     tiers = commerce.tier_metrics(run.silver).agg(F.sum("total_revenue")).first()[0]
     assert tiers == sum(w["total_revenue"] for w in want_gold.values())
+
+
+def test_derived_record_queries(spark, case):
+    from driftlake.plans import drift as pd
+    folder, m = case
+    known = [r for r in m["records"] if r["parse_ok"] and r["entity"] in m["specs"]]
+    nan = {}
+    types = {}
+    for r in known:
+        for k, v in r["fields"].items():
+            if v is model.NAN:
+                nan[(r["entity"], k)] = nan.get((r["entity"], k), 0) + 1
+            t = types.setdefault((r["entity"], k), [0, set()])
+            t[0] += 1
+            t[1].add(model._kind(v))
+    contract_cols = {(e, c["name"]) for e, s in m["specs"].items() for c in s["columns"]}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pd.normalize_nulls(spark, folder).collect()}
+    assert got == {k: (n, k in contract_cols) for k, n in nan.items()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pd.field_type_drift(spark, folder).collect()}
+    assert got == {k: (n, ",".join(sorted(ts))) for k, (n, ts) in types.items()}
+    got = sorted(tuple(r) for r in pd.rescue_unknown_fields(spark, folder).select(
+        "file_name", "landed_at", "line_no", "rescued_fields").collect())
+    names = {e: {c["name"] for c in s["columns"]} for e, s in m["specs"].items()}
+    want = sorted((r["file_name"], r["landed_at"], r["line_no"],
+                   ",".join(sorted(k for k in r["fields"] if k not in names[r["entity"]]))) for r in known)
+    assert got == want
+    pv = {}
+    for r in m["versioned"]:
+        v = r["fields"].get("schema_version")
+        prod = None
+        if model._kind(v) == "number" and not isinstance(v, bool) and v == int(v) and -2**31 <= int(v) < 2**31:
+            prod = int(v)
+        a = pv.setdefault((r["entity"], prod), [0, set(), 0])
+        a[0] += 1
+        a[1].add(r["fingerprint"])
+        a[2] = max(a[2], r["version"])
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in pd.producer_version_shapes(spark, folder).collect()}
+    assert got == {k: (a[0], len(a[1]), a[2]) for k, a in pv.items()}
+
+
+def test_derived_bronze_queries(spark, case):
+    from driftlake.plans import commerce as pc
+    from driftlake.plans import ingest as pi
+    folder, m = case
+    got = {(r[0], r[1]): r[5] for r in pi.dedup_first_write(spark, folder).collect()}
+    assert got == {(e, k): n for e, keys in m["valid"].items() for k, n in keys.items()}
+    winners = {(e, k): row for e, rows in m["bronze"].items() for k, row in rows.items()}
+    lost = {}
+    for r in m["statuses"]:
+        if r["status"] != "ok":
+            continue
+        spec = m["specs"][r["entity"]]
+        typed, _, key, _ = model.conform(r, spec)
+        w = winners[(r["entity"], key)]
+        cols = [c["name"] for c in spec["columns"] if c["name"] not in ("emitted_at", "schema_version")]
+        if any(typed[c] != w[c] for c in cols):
+            a = lost.setdefault((r["entity"], key), [0, None])
+            a[0] += 1
+            a[1] = r["landed_at"] if a[1] is None else max(a[1], r["landed_at"])
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pi.lost_corrections(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in lost.items()}
+    b = m["bronze"]
+    orders = set(b["orders"])
+    want = {("items", k): r["order_id"] for k, r in b["items"].items() if r["order_id"] not in orders}
+    want.update({("payments", k): r["order_id"] for k, r in b["payments"].items() if r["order_id"] not in orders})
+    assert {(r[0], r[1]): r[2] for r in pc.orphan_children(spark, folder).collect()} == want
+    missing = {k: r["customer_id"] for k, r in b["orders"].items()
+               if r["customer_id"] is None or r["customer_id"] not in b["customers"]}
+    assert {r[0]: r[1] for r in pc.orders_missing_customer(spark, folder).collect()} == missing
+    silver = model.silver(b)
+    daily = {}
+    for r in silver.values():
+        k = (r["customer_state"], r["event_timestamp"].date() if r["event_timestamp"] else None)
+        a = daily.setdefault(k, [0, Decimal(0)])
+        a[0] += 1
+        a[1] += r["total_value"]
+    assert {(r[0], r[1]): (r[2], r[3]) for r in pc.daily_state_revenue(spark, folder).collect()} == \
+        {k: tuple(v) for k, v in daily.items()}
+    counts = {}
+    for r in b["items"].values():
+        if r["order_id"] is not None:
+            counts[r["order_id"]] = counts.get(r["order_id"], 0) + 1
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r[0], r[1], r[2]) for r in pc.hot_order_keys_topk(spark, folder).orderBy("rank").collect()]
+    assert got == [(i + 1, k, n) for i, (k, n) in enumerate(top)]
