@@ -34,12 +34,12 @@ def daily_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: item count, repaired price total, freight total, any burst flag."""
-    return commerce.item_rollup(ingest_run(spark, folder).table("items"))
+    return commerce.item_rollup(ingest_run(spark, folder, materialize=False).table("items"))
 
 
 def payment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: greatest payment type and greatest installments, independently."""
-    return commerce.payment_rollup(ingest_run(spark, folder).table("payments"))
+    return commerce.payment_rollup(ingest_run(spark, folder, materialize=False).table("payments"))
 
 
 def enrich_with_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,25 +74,25 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_rescued_field(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze order's rescued loyalty_tier as a text column."""
-    orders = ingest_run(spark, folder).table("orders")
+    orders = ingest_run(spark, folder, materialize=False).table("orders")
     return commerce.repaired_orders(orders).select("order_id", "loyalty_tier")
 
 
 def repair_renamed_field(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze item's price, recovered from the rescued item_price when empty."""
-    items = ingest_run(spark, folder).table("items")
+    items = ingest_run(spark, folder, materialize=False).table("items")
     return commerce.repaired_items(items).select("order_item_id", "order_id", F.col("repaired_price").alias("price"))
 
 
 def restore_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze order's business time: rescued original_timestamp, else emitted_at."""
-    orders = ingest_run(spark, folder).table("orders")
+    orders = ingest_run(spark, folder, materialize=False).table("orders")
     return commerce.repaired_orders(orders).select("order_id", "event_timestamp")
 
 
 def rescued_flag_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze item's rescued burst_flag as a boolean, false when absent."""
-    items = ingest_run(spark, folder).table("items")
+    items = ingest_run(spark, folder, materialize=False).table("items")
     return commerce.repaired_items(items).select("order_item_id", "is_burst")
 
 
@@ -117,7 +117,7 @@ def orders_missing_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_order_keys_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k orders with the most bronze items, with their share of all items."""
-    items = ingest_run(spark, folder).table("items")
+    items = ingest_run(spark, folder, materialize=False).table("items")
     counts = items.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"))
     total = items.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))

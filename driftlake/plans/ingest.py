@@ -43,6 +43,11 @@ def dedup_first_write(spark: SparkSession, folder: str) -> DataFrame:
     return _winners_all(ingest_run(spark, folder))
 
 
+def _single(spark: SparkSession, folder: str) -> IngestRun:
+    # One entity: its filter reaches the scan, so only its files are parsed.
+    return ingest_run(spark, folder, materialize=False)
+
+
 def bronze_table(run: IngestRun, entity: str) -> DataFrame:
     """An entity's bronze rows with ``_rescued_data`` as JSON text."""
     return run.bronze(entity).withColumn("_rescued_data", F.to_json("_rescued_data"))
@@ -50,22 +55,22 @@ def bronze_table(run: IngestRun, entity: str) -> DataFrame:
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze orders: first valid record per order_id."""
-    return bronze_table(ingest_run(spark, folder), "orders")
+    return bronze_table(_single(spark, folder), "orders")
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze customers: first valid record per customer_id."""
-    return bronze_table(ingest_run(spark, folder), "customers")
+    return bronze_table(_single(spark, folder), "customers")
 
 
 def bronze_items(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze items: first valid record per order_item_id."""
-    return bronze_table(ingest_run(spark, folder), "items")
+    return bronze_table(_single(spark, folder), "items")
 
 
 def bronze_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze payments: first valid record per payment_id."""
-    return bronze_table(ingest_run(spark, folder), "payments")
+    return bronze_table(_single(spark, folder), "payments")
 
 
 def stamp_ingest_metadata(spark: SparkSession, folder: str) -> DataFrame:

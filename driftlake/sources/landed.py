@@ -49,16 +49,19 @@ def entity_prefix(file_name):
 
 
 def _explode(landed: DataFrame, nan: str, extra: list[str]) -> DataFrame:
-    # Staged projections keep each parse evaluated once per line.
+    # A body without a line break is one candidate object: parse it directly.
+    # Other bodies are split into trimmed non-blank lines; staged projections
+    # keep each parse evaluated once per line.
     trimmed = "transform(split(body, '\\n'), x -> regexp_replace(x, '^\\\\s+|\\\\s+$', ''))"
-    lines = f"filter({trimmed}, x -> x != '')"
+    lines = f"case when instr(body, '\\n') > 0 then filter({trimmed}, x -> x != '') end"
     per_line = f"transform(_lines, x -> {object_sql('x', nan)})"
-    pick = (f"element_at(transform(array(_objs), o -> case when size(o) > 0 and "
-            f"forall(o, p -> p is not null) then o else array({object_sql('body', nan, '_b')}) end), 1)")
+    pick = (f"case when _lines is null then array({object_sql('body', nan, '_c')}) "
+            f"else element_at(transform(array(_objs), o -> case when size(o) > 0 and "
+            f"forall(o, p -> p is not null) then o else array({object_sql('body', nan, '_b')}) end), 1) end")
     through = [c for c in extra if c != "body"]
     staged = (landed.filter(F.col("file_name").endswith(".json"))
               .select("file_name", "landed_at", "body", *through, F.expr(lines).alias("_lines"))
-              .select("file_name", "landed_at", "body", *through, F.expr(per_line).alias("_objs"))
+              .select("file_name", "landed_at", "body", *through, "_lines", F.expr(per_line).alias("_objs"))
               .select("file_name", "landed_at", *extra, F.expr(pick).alias("_records")))
     return (staged.select("file_name", "landed_at", *extra,
                           F.posexplode("_records").alias("pos", "fields"))
