@@ -141,5 +141,6 @@ def send_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
 
 
 def write_event_files(events: DataFrame, path: str) -> None:
-    """Write events as JSON Lines files, one folder per entity."""
-    events.select("entity", "payload").write.mode("overwrite").partitionBy("entity").text(path)
+    """Write events as JSON Lines files, one folder per entity, into a new
+    folder (an existing one is refused, never replaced)."""
+    events.select("entity", "payload").write.mode("errorifexists").partitionBy("entity").text(path)
