@@ -143,7 +143,7 @@ def approx_landing_latency_quantiles(spark: SparkSession, folder: str) -> DataFr
         F.col("q")[2].alias("p99_s"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- expected results as SQL (DuckDB, input tables as views under their names) ----
 
 # Records of every .json landing: JSON Lines when every non-blank line is an
 # object, else the whole body as one record.

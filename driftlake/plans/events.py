@@ -100,7 +100,7 @@ def backfill_replay_gold(spark: SparkSession, folder: str, root: str | None = No
     return commerce.state_revenue(silver)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- expected results as SQL (DuckDB, input tables as views under their names) ----
 
 COMPOSITE_EVENT_KEYS_SQL = """
 SELECT 'items' AS entity, order_id, CAST(order_item_id AS INTEGER) AS seq,

@@ -114,7 +114,7 @@ def catalog_script_mismatch(spark: SparkSession, folder: str, layers=("silver",
         F.when(F.col("_c").isNull(), "no_catalog").otherwise("no_script").alias("issue"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- expected results as SQL (DuckDB, input tables as views under their names) ----
 
 VIEW_BLOCKS_CTE = r"""
 blocks AS (

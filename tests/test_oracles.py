@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their expected-result SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
 from decimal import Decimal
