@@ -177,8 +177,17 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
             conformed = ingest.conform(rehydrated.filter(F.col("entity") == e), spec)
             keep = ["file_name", "landed_at", "line_no", "entity", "version", "record_key",
                     *spec.column_names, "_rescued_data", "_batch_id"]
-            winners = ingest.first_write(conformed.filter(F.col("status") == "ok").select(*keep), spec,
-                                         stored.get(e))
+            seen = stored.get(e)
+            if seen is not None:
+                # Stored keys this run could collide with: a semi join against the
+                # run's candidate keys (read from the stored history, one column)
+                # lets a small batch be broadcast instead of shuffling every
+                # stored key; the anti join then meets only that reduced set.
+                candidates = hist.filter((F.col("entity") == e) & (F.col("status") == "ok")).select(
+                    "record_key").distinct()
+                seen = seen.select(F.col(spec.key).cast("string").alias("record_key")).join(
+                    candidates, "record_key", "left_semi").withColumnRenamed("record_key", spec.key)
+            winners = ingest.first_write(conformed.filter(F.col("status") == "ok").select(*keep), spec, seen)
             store.write(ingest.bronze_rows(winners, spec, clock, keep=["_batch_id"]), store.bronze_path(e))
             loads.append(winners.select("entity", "record_key", "file_name", "landed_at", "line_no", "_batch_id"))
     if loads:

@@ -61,7 +61,7 @@ def duck(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_expected_sql(spark, duck, name):
     folder, con = duck
     fn, sql = CASES[name]
     got = fn(spark, folder)
