@@ -197,3 +197,11 @@ def field_types(records: DataFrame) -> DataFrame:
     return fields.groupBy("entity", "field_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.array_join(F.array_sort(F.collect_set(json_kind(F.col("v")))), ",").alias("json_types"))
+
+
+def registry_history(versioned: DataFrame) -> DataFrame:
+    """Every registry change: each entity's first record and every record whose
+    shape differs from its predecessor's, with the new version and shape."""
+    return versioned.filter(F.col("changed") | F.col("is_first")).select(
+        "entity", "version", "fingerprint", F.col("field_names").alias("columns"),
+        F.col("landed_at").alias("changed_at"), "file_name", "line_no")

@@ -74,6 +74,12 @@ def last_schema_change(spark: SparkSession, folder: str, now=DEFAULT_CLOCK) -> D
     return drift.last_schema_change(ingest_run(spark, folder).registry_state, now)
 
 
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log behind the registry: every version each entity reached,
+    with its shape and the landing that introduced it."""
+    return drift.registry_history(ingest_run(spark, folder).versioned)
+
+
 def drift_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and landing day: records, shape changes and distinct shapes."""
     return drift.drift_rate_by_day(ingest_run(spark, folder).versioned)

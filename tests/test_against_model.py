@@ -202,3 +202,16 @@ def test_derived_bronze_queries(spark, case):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r[0], r[1], r[2]) for r in pc.hot_order_keys_topk(spark, folder).orderBy("rank").collect()]
     assert got == [(i + 1, k, n) for i, (k, n) in enumerate(top)]
+
+
+def test_registry_history(spark, case):
+    from driftlake.plans import drift as pd
+    folder, m = case
+    want = sorted((r["entity"], r["version"], r["fingerprint"], model.names(r["fields"]), r["landed_at"],
+                   r["file_name"], r["line_no"]) for r in m["versioned"] if r["changed"] or r["is_first"])
+    got = sorted(tuple(r) for r in pd.registry_history(spark, folder).collect())
+    assert got == want
+    last = {}
+    for r in got:
+        last[r[0]] = max(last.get(r[0], 0), r[1])
+    assert last == {e: v[1] for e, v in m["registry"].items()}
