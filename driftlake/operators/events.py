@@ -23,8 +23,6 @@ ENTITY_KEYS = {"customers": "customer_id", "orders": "order_id", "items": "order
                "payments": "payment_id"}
 EVENT_COLUMNS = ["order_id", "position", "entity", "event_key", "emitted_at", "payload"]
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
-# Largest sample taken with an in-memory top-k; larger ones are numbered.
-TOP_K_IN_MEMORY = 100_000
 
 
 def composite_key(order_id: Column, seq: Column) -> Column:
@@ -120,10 +118,6 @@ def sample_orders(orders: DataFrame, n: int | None, seed: int = 0) -> DataFrame:
     if not n:
         return ids
     ranked = ids.withColumn("_rank", F.md5(F.concat(F.lit(f"{seed}:"), F.col("order_id"))))
-    if n <= TOP_K_IN_MEMORY:
-        return ranked.orderBy("_rank", "order_id").limit(n).select("order_id")
-    # A large n would make an in-memory top-k heap of n rows; number the rows
-    # with a distributed global ordinal instead.
     numbered = ordinal(ranked, [], ["_rank", "order_id"], "_n")
     return numbered.filter(F.col("_n") <= n).select("order_id")
 

@@ -11,24 +11,62 @@ size is bounded by groups times slices, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftlake.session import shared_dir
+
 BUCKET = "_slice"
+TIE = "_tie"
 
 
 def default_slices(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_slices(df: DataFrame, group: list[str], order: list[str], slices: int | None = None) -> DataFrame:
-    """Add ``_slice``: the range partition holding the row in ``(group, order)``.
+def with_slices(df: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
+    """Range-partition ``df`` along ``order`` and add ``_slice``, the partition's number.
 
-    Within a group, slice numbers never decrease along ``order``.
+    The sliced rows are checkpointed, because range bounds are sampled anew
+    whenever a plan runs: two readers of an uncheckpointed result may put a row
+    into different slices. Equal rows are told apart by their input position, so
+    that any number of them spreads over several slices.
     """
+    shared_dir(df.sparkSession)
     n = slices or default_slices(df)
-    return df.repartitionByRange(n, *[F.col(c) for c in group + order]).withColumn(
-        BUCKET, F.spark_partition_id())
+    return (df.withColumn(TIE, F.monotonically_increasing_id())
+            .repartitionByRange(n, *[F.col(c) for c in [*order, TIE]])
+            .withColumn(BUCKET, F.spark_partition_id()).checkpoint())
+
+
+def running_totals(df: DataFrame, group: list[str], order: list[str], totals: dict[str, Column],
+                   slices: int | None = None) -> DataFrame:
+    """Add running totals along ``order`` within ``group``.
+
+    ``totals`` maps each new column to the long expression that it sums over all
+    earlier rows, the row itself excluded. Null group values form one group.
+    Rows that tie on all ordering columns follow each other in input order.
+
+    Slices are contiguous, so at most one group crosses each slice's start; only
+    those groups need an offset, and the offsets table that is broadcast has
+    fewer rows than there are slices.
+    """
+    sliced = with_slices(df.withColumns({f"_v_{c}": F.coalesce(v.cast("long"), F.lit(0)) for c, v in totals.items()}),
+                         [*group, *order], slices)
+    per_slice = sliced.groupBy(*group, BUCKET).agg(*[F.sum(f"_v_{c}").alias(f"_v_{c}") for c in totals])
+    earlier = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_slice.select(F.col(BUCKET).alias("_at"), *[F.col(c).alias(f"_g_{c}") for c in group],
+                                *[F.sum(f"_v_{c}").over(earlier).alias(f"_o_{c}") for c in totals])
+               .where(F.col(f"_o_{next(iter(totals))}").isNotNull()))
+    same = F.col(BUCKET) == F.col("_at")
+    for c in group:
+        same &= F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    within = (Window.partitionBy(*group, BUCKET).orderBy(*order, TIE)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.withColumns({c: F.coalesce(F.sum(f"_v_{c}").over(within), F.lit(0)) for c in totals})
+    return (local.join(F.broadcast(offsets), same, "left")
+            .withColumns({c: F.col(c) + F.coalesce(F.col(f"_o_{c}"), F.lit(0)) for c in totals})
+            .select(*df.columns, *totals))
 
 
 def time_slices(df: DataFrame, group: str, ts: str, slices: int | None = None,
@@ -57,17 +95,6 @@ def time_slices(df: DataFrame, group: str, ts: str, slices: int | None = None,
 
 def ordinal(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal",
             slices: int | None = None) -> DataFrame:
-    """Add a 1-based row number within ``group`` along ``order``.
-
-    Rows that tie on every ordering column get consecutive numbers in an
-    unspecified order; they should be identical.
-    """
-    sliced = with_slices(df, group, order, slices)
-    w = Window.partitionBy(*group, BUCKET).orderBy(*order)
-    local = sliced.withColumn("_local", F.row_number().over(w))
-    counts = local.groupBy(*group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    ws = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(ws), F.lit(0))).drop("_n")
-    return (local.join(offsets, group + [BUCKET])
-            .withColumn(name, (F.col("_before") + F.col("_local")).cast("int"))
-            .drop("_before", "_local", BUCKET))
+    """Add a 1-based row number within ``group`` along ``order``; ties follow input order."""
+    numbered = running_totals(df, group, order, {name: F.lit(1)}, slices)
+    return numbered.withColumn(name, (F.col(name) + 1).cast("int"))
