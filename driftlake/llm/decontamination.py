@@ -114,8 +114,9 @@ def _spans(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return flat, 2 * np.searchsorted(starts, first)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """Add ``n_words``, ``hits`` and ``item_ids`` to the documents and drop ``text``.
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, pass_bytes: int = PASS_BYTES,
+                  keep_text: bool = False) -> DataFrame:
+    """Add ``n_words``, ``hits`` and ``item_ids`` to the documents, whose ``text`` is dropped unless ``keep_text``.
 
     ``hits`` lists start and end word of every run of words that lie in an
     occurrence of a window of ``items`` (item_id, text), alternating; ``item_ids``
@@ -137,10 +138,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, pass_
         part = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect()
         patterns = docs.sparkSession.sparkContext.broadcast(
             PatternSet([r.item_id for r in part], [r.text for r in part], window))
-        fields = [*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], *["text string"] * (n < passes - 1),
+        fields = [*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], *["text string"] * (keep_text or n < passes - 1),
                   "hits array<int>", "item_ids array<string>", *["n_words long"] * (n == passes - 1)]
 
-        def search(batches: Iterator[pa.RecordBatch], patterns=patterns, last=n == passes - 1) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], patterns=patterns, last=n == passes - 1,
+                   with_text=keep_text or n < passes - 1) -> Iterator[pa.RecordBatch]:
             for rows in pieces(batches):
                 words = split_words(rows["text"], LETTERS_DIGITS)
                 hit, text, item = patterns.value.search(words.hashes, words.first)
@@ -154,11 +156,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, pass_
                 names = rows["item_ids"].to_pylist()
                 for t, i in zip(text.tolist(), item.tolist()):
                     names[t].append(patterns.value.ids[i])
-                columns = [rows[f.name] for f in kept] + [rows["text"]] * (not last) + [
+                columns = [rows[f.name] for f in kept] + [rows["text"]] * with_text + [
                     pa.ListArray.from_arrays(cuts.astype(np.int32), flat.astype(np.int32)), pa.array(names, pa.list_(pa.string()))]
                 yield pa.RecordBatch.from_arrays(
                     columns + [pa.array(words.counts)] * last,
-                    [f.name for f in kept] + ["text"] * (not last) + ["hits", "item_ids"] + ["n_words"] * last)
+                    [f.name for f in kept] + ["text"] * with_text + ["hits", "item_ids"] + ["n_words"] * last)
 
         found = found.mapInArrow(search, ", ".join(fields))
     return found

@@ -66,16 +66,17 @@ def measure(docs: DataFrame) -> DataFrame:
     A null or empty text has 0 of each. Other columns and repeated rows are kept.
     """
     text = F.coalesce("text", F.lit(""))
-    trimmed = F.regexp_replace(text, rf"^{SPACE}|{SPACE}$", "")
+    trimmed = F.trim(text, F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     kept = [c for c in docs.columns if c != "text"]
     return docs.select(
-        *kept, let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).alias("again"))).alias("_w"),
-        F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
+        *kept, let(words, lambda w: F.struct(
+            F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"),
+            repeated_window_words(w).alias("again"))).alias("_w"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select(*kept, F.col("_w.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("_w.again").alias("n_repeat_words"))
+    ).select(*kept, F.col("_w.n").alias("n_words"), F.col("_w.chars").alias("word_chars"), "n_symbols", "n_dup_lines", F.col("_w.again").alias("n_repeat_words"))
 
 
 def measures() -> dict[str, Column]:
