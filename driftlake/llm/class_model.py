@@ -137,11 +137,12 @@ def train(docs: DataFrame, words: DataFrame, clustered: int = CLUSTERED_WORDS, c
         if held > common:
             break
         least = n
-    table = words.where(F.col("n") >= least).toArrow()
+    held_too = (F.col("n") >= least) | (F.col("word") == int(END))
+    table = words.where(held_too).toArrow()
     word = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(word)
     word, count, kind = word[order], table["n"].to_numpy()[order], table["kind"].to_numpy()[order]
-    if END not in word:  # no training text at all, or a single one among many common words
+    if END not in word:  # no training text at all
         at = np.searchsorted(word, END)
         word, count, kind = np.insert(word, at, END), np.insert(count, at, 0), np.insert(kind, at, 0)
     top = np.lexsort((word, -count))
@@ -176,7 +177,7 @@ def train(docs: DataFrame, words: DataFrame, clustered: int = CLUSTERED_WORDS, c
     class_of = of[symbol]
     # Probabilities in a class have the count plus a half over all of these; classes by ending leave room for unseen words.
     mass = np.bincount(class_of, count + 0.5, len(grid))
-    for r in words.where(F.col("n") < least).groupBy("kind").agg(F.sum(F.col("n") + 0.5).alias("m")).collect():
+    for r in words.where(~held_too).groupBy("kind").agg(F.sum(F.col("n") + 0.5).alias("m")).collect():
         mass[classes + 1 + r.kind] += r.m
     mass[classes + 1:] += 0.5
     return ClassModel(word, count, class_of, np.log10(np.maximum(mass, 0.5)), transition, totals.n, totals.v)
@@ -189,8 +190,9 @@ def score(docs: DataFrame, words: DataFrame, model: ClassModel) -> DataFrame:
     ``base_score`` that of the same tokens drawn independently, and ``n_known``
     counts the tokens that occur in the training text. A null text counts as
     empty and has the end alone. Every row is scored, repeated ones too; other
-    columns may hold anything and are kept.
+    columns may hold anything and are kept. A column named like an added one gives way.
     """
+    docs = docs.drop("n_tokens", "n_known", "base_score", "score")
     held = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "text"]
     fields = ["_row long", "word long", "times long", "n_tokens long", "n_known long", "logs double", "parts double"]

@@ -123,10 +123,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, pass_
     names the items whose windows occur. A null or empty text has no words and
     no hits, and so has an item; items without an id are left out; repeated items
     and documents change nothing. An empty items table gives no hits.
+    A column named like an added one gives way.
 
     Items are dealt into passes of bounded size, so that any number of them can be
     searched: each pass reads the texts once and adds to the hits found so far.
     """
+    docs = docs.drop("n_words", "hits", "item_ids")
     named = items.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = named.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0

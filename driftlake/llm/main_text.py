@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -137,20 +138,13 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     has_main = any(b.main and not b.furniture for b in found)
     labels = [first_pass(b, has_main) for b in found]
-    before, after = [], []
-    last = None
-    for x in labels:
-        last = x if x is not None else last
-        before.append(last)
-    last = None
-    for x in reversed(labels):
-        last = x if x is not None else last
-        after.append(last)
-    after.reverse()
+    decided = [i for i, x in enumerate(labels) if x is not None]
     kept = []
-    for block, own, a, b in zip(found, labels, before, after):
-        if own is None:  # both decided neighbours, or the only one, must be main text
-            own = (a if a is not None else b) and (b if b is not None else a)
+    for i, block in enumerate(found):
+        own = labels[i]
+        if own is None and decided:  # the nearest decided block; the earlier of two equally near ones
+            at = bisect_left(decided, i)
+            own = labels[min(decided[max(at - 1, 0):at + 1], key=lambda j: abs(i - j))]
         if own:
             kept.append(block.text)
     return " ".join(kept)

@@ -111,11 +111,11 @@ def pack(rows: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS
     The rows of a sequence lie one after another from offset 0 and never exceed
     ``capacity``. Null lengths count as 0; other columns may hold anything and
     are kept; repeated rows are packed each for itself. An empty table stays
-    empty. Each shard leaves at most a few part-filled sequences, so the loss
+    empty. A column named like an added one gives way. Each shard leaves at most a few part-filled sequences, so the loss
     does not grow with the table's share of large shards.
     """
     shared_dir(rows.sparkSession)
-    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     shards = max(1, -(-rows.count() // shard_rows))
     item = F.struct("_row", F.coalesce(F.col("length").cast("int"), F.lit(0)).alias("length"))
     state = (rows.groupBy(F.pmod(F.xxhash64("_row"), F.lit(shards)).alias("shard"))

@@ -275,7 +275,9 @@ def personal_data(docs: DataFrame, mask: bool = False, examples: list[str] = EXA
     Spans are in order of kind (email, ip, card, phone) and start. With ``mask``,
     each span in ``text`` gives way to its kind in brackets. A null or empty text
     has no spans and stays as it is; other columns are kept, and so are repeated rows.
+    A column named like an added one gives way.
     """
+    docs = docs.drop("spans")
     held = docs.sparkSession.sparkContext.broadcast(Tagger(examples))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if mask or f.name != "text"]
     kept = [c for c in docs.columns if mask or c != "text"]

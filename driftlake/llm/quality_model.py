@@ -132,7 +132,9 @@ def score_quality(docs: DataFrame, weights: np.ndarray, bias: float, good_from:
 
     A null or empty text has no features and gets the score of the labels' odds.
     All columns are kept as they are, and repeated rows are each scored.
+    A column named like an added one gives way.
     """
+    docs = docs.drop("score", "predicted")
     held = docs.sparkSession.sparkContext.broadcast((weights, bias))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
 

@@ -64,7 +64,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by its counts: n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     A null or empty text has 0 of each. Other columns and repeated rows are kept.
+    A column named like an added one gives way.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     text = F.coalesce("text", F.lit(""))
     trimmed = F.trim(text, F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))

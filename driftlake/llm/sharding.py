@@ -23,8 +23,9 @@ def byte_balanced_shards(rows: DataFrame, size: Column, order: list[str], shards
     the shard that holds its middle byte, so two shards differ by at most about
     one row's size. Ties in ``order`` and repeated rows follow their input order,
     null keys come first, and an empty table gives an empty result. All columns
-    that the caller passes are kept; pass only what the shards shall hold.
+    that the caller passes are kept; pass only what the shards shall hold. A column named like an added one gives way.
     """
+    rows = rows.drop("shard", "slot")
     placed = running_totals(rows.withColumn("_size", F.coalesce(size.cast("long"), F.lit(0))), [], order,
                             {"_start": F.col("_size"), "_rank": F.lit(1)})
     total = placed.agg(F.sum("_size").alias("_all"))
