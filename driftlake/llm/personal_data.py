@@ -44,6 +44,8 @@ mail <email>ann42@example.org</email>, please
 ask <email>jo.doe (at) example.com</email> about it
 send it to <email>ann [at] example.org</email> now
 contact <email>max(at)example.net</email>.
+<email>amy (at) example.com</email>
+<email>tom.ray (at) example.org</email> is right
 his mail is <email>kim [at] example [dot] com</email> still
 write <email>lee (at) example (dot) org</email> first
 server <ip>10.20.30.40</ip> is down
