@@ -24,11 +24,12 @@ def _sql_str(text: str) -> str:
 
 
 def _strict_object(text_sql: str, var: str) -> str:
-    # try_parse_json ignores text after the first value, so the candidate is
-    # wrapped in brackets: only a lone object gives a one-element array. The
-    # parsed array is bound once through a one-element transform.
-    arr = f"try_cast(try_parse_json(concat('[', {text_sql}, ']')) as array<variant>)"
-    pick = f"case when size({var}) = 1 then try_cast(element_at({var}, 1) as map<string, variant>) end"
+    # try_parse_json ignores text after the first value, so the candidate is put
+    # into an array before a last element: only a lone object gives two elements,
+    # and text that closes the bracket itself gives fewer. The parsed array is
+    # bound once through a one-element transform.
+    arr = f"try_cast(try_parse_json(concat('[', {text_sql}, ',0]')) as array<variant>)"
+    pick = f"case when size({var}) = 2 then try_cast(element_at({var}, 1) as map<string, variant>) end"
     return f"element_at(transform(array({arr}), {var} -> {pick}), 1)"
 
 
@@ -70,8 +71,3 @@ def names_text(names: Column) -> Column:
 def fingerprint(names_text_col: Column) -> Column:
     """Lower-case hex MD5 of the comma-joined sorted field names."""
     return F.md5(F.encode(names_text_col, "UTF-8"))
-
-
-def object_field(obj: Column, name: str) -> Column:
-    """Top-level field ``name`` of a variant JSON object, NULL when absent."""
-    return F.try_element_at(obj.cast("map<string, variant>"), F.lit(name))

@@ -59,9 +59,9 @@ def flag_value(v: Column) -> Column:
 
 
 def wall_time_value(v: Column) -> Column:
-    """ISO-8601 date-time text as wall time; any offset is dropped, not applied."""
+    """ISO-8601 date-time text as wall time; any offset is dropped, not applied. A date alone is none."""
     text = F.when(json_kind(v) == "string", F.regexp_replace(F.try_variant_get(v, "$", "string"), _TRIM, ""))
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(r"^[^T ]+[T ]\d"), text).try_cast("timestamp_ntz")
 
 
 def rescued_text(rescued_col: Column, name: str) -> Column:

@@ -149,6 +149,8 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
 
     store.write(stage_records(landed), store.path("staging"))
     staged = store.read(store.path("staging"), among=batch_ids)
+    if staged is None:  # the landings held ignored names alone
+        return batch_ids
     staged = staged.withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
         "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
 
