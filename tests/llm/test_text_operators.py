@@ -140,6 +140,18 @@ def test_large_groups_that_share_only_their_centre_stay_together(spark, monkeypa
     assert found.select("component_id").distinct().count() == 1
 
 
+def test_no_link_is_lost_in_long_chains(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_ROWS", 20)
+    monkeypatch.setattr(near_duplicates, "HUBS", 2)
+    # Each text resembles the next one alone; wider steps cut the chain.
+    starts = [12 * k + 8 * (k // 30) for k in range(90)]
+    texts = [" ".join(f"w{i}" for i in range(a, a + 200)) for a in starts]
+    _, groups = near_truth(texts, 3, 85)
+    assert len(set(groups)) == 3
+    found = near_duplicates.near_duplicates(documents(spark, texts), 3, 85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == groups
+
+
 def test_near_duplicates_of_rows_without_ids_and_of_nothing(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "z y"), (5, None)], "doc_id long, text string")
     found = near_duplicates.near_duplicates(rows).collect()
