@@ -12,10 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Contracts are schema metadata; a table larger than this is not a contract.
-MAX_CONTRACT_ROWS = 10_000
 
 # System columns appended to every bronze table, in order.
 SYSTEM_COLUMNS = (("_rescued_data", "variant"), ("_ingested_at", "timestamp_ntz"),
@@ -57,10 +53,7 @@ def load_contracts(contracts: DataFrame) -> dict[str, EntitySpec]:
     Repeated (entity, column_name) rows are copies and count once.
     """
     rows = (contracts.dropDuplicates(["entity", "column_name"])
-            .orderBy("entity", "ordinal", "column_name")
-            .limit(MAX_CONTRACT_ROWS + 1).collect())
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError("entity_contracts is too large to be a contract table")
+            .orderBy("entity", "ordinal", "column_name").collect())
     specs: dict[str, list[ContractColumn]] = {}
     for r in rows:
         specs.setdefault(r["entity"], []).append(ContractColumn(
@@ -77,20 +70,6 @@ def entities_frame(spark, specs: dict[str, EntitySpec]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in entity_names(specs)], "entity string")
 
 
-def contract_columns_frame(spark, specs: dict[str, EntitySpec]) -> DataFrame:
-    """(entity, column_name) of every contract column."""
-    rows = [(s.name, c.name) for s in specs.values() for c in s.columns]
-    return spark.createDataFrame(rows, "entity string, column_name string")
-
-
 def bronze_columns(spec: EntitySpec) -> list[tuple[str, str]]:
     """(name, Spark type) of a bronze table's columns, in order."""
     return [(c.name, c.spark_type) for c in spec.columns] + list(SYSTEM_COLUMNS)
-
-
-def is_known(entity_col, specs: dict[str, EntitySpec]):
-    return entity_col.isin(entity_names(specs))
-
-
-def lit_array(values):
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")

@@ -9,7 +9,9 @@ record's: versions count transitions, so shapes A, B, A give 1, 2, 3.
 Versions are computed on range slices of the arrival order (see
 ``operators.sequence``): each slice is numbered on its own, and a summary of
 one row per slice (first and last shape, inner changes) carries the counts
-across slice boundaries and from a stored registry of earlier runs.
+across slice boundaries and from a stored registry of earlier runs. Only the
+columns that a caller passes are sorted and stored, so payloads stay out unless
+they are asked for.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftlake.functions.json import fingerprint, names_text, sorted_names
+from driftlake.functions.json import field, fingerprint, json_kind, names_text, sorted_names
 from driftlake.operators.sequence import BUCKET, time_slices
+from driftlake.session import shared_dir
 from driftlake.sources.landed import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)
@@ -35,28 +38,35 @@ def with_shape(records: DataFrame) -> DataFrame:
             .withColumn("fingerprint", fingerprint(names_text(F.col("columns")))))
 
 
+def changes_within_slices(records: DataFrame, slices: int | None = None,
+                          arrivals: DataFrame | None = None) -> DataFrame:
+    """Shape changes counted within each (entity, slice) of the arrival order."""
+    recs = time_slices(records, "entity", "landed_at", slices, arrivals)
+    w = Window.partitionBy("entity", BUCKET).orderBy(*ORDER)
+    return (recs.withColumn("_prev_fp", F.lag("fingerprint").over(w))
+            .withColumn("_prev_cols", F.lag("columns").over(w))
+            .withColumn("_step", (F.col("_prev_fp").isNotNull()
+                                  & (F.col("fingerprint") != F.col("_prev_fp"))).cast("int"))
+            .withColumn("_run", F.sum("_step").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
 def assign_versions(records: DataFrame, prior: DataFrame | None = None,
                     slices: int | None = None, arrivals: DataFrame | None = None) -> DataFrame:
     """Number each entity's shape changes in arrival order.
 
-    ``records`` are parsed records of known entities (``parse_ok`` true).
+    ``records`` are parsed records of known entities with their shape
+    (``with_shape``) and whatever other columns the result should carry. They are
+    checkpointed once, since both the slices' summary and the result read them.
     ``prior`` is a registry of earlier records (entity, fingerprint, columns,
-    version); versions then continue from it. Adds columns ``columns``,
-    ``fingerprint``, ``version``, ``prev_columns`` (NULL for an entity's
-    first record), ``changed`` (the version rose at this record) and
-    ``is_first`` (the entity's first record ever). ``arrivals`` (entity,
+    version); versions then continue from it. Adds columns ``version``,
+    ``prev_columns`` (NULL for an entity's first record), ``changed`` (the
+    version rose at this record) and ``is_first`` (the entity's first record ever). ``arrivals`` (entity,
     landed_at), such as the landings before parsing, sizes the slices without
     parsing twice.
     """
-    recs = time_slices(with_shape(records), "entity", "landed_at", slices, arrivals)
-    w = Window.partitionBy("entity", BUCKET).orderBy(*ORDER)
-    recs = (recs.withColumn("_prev_fp", F.lag("fingerprint").over(w))
-            .withColumn("_prev_cols", F.lag("columns").over(w))
-            .withColumn("_step", (F.col("_prev_fp").isNotNull()
-                                  & (F.col("fingerprint") != F.col("_prev_fp"))).cast("int"))
-            .withColumn("_run", F.sum("_step").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-
+    shared_dir(records.sparkSession)
+    recs = changes_within_slices(records, slices, arrivals).checkpoint()
     shape = F.struct("fingerprint", "columns")
     summary = recs.groupBy("entity", BUCKET).agg(
         F.min_by(shape, _order_struct()).alias("_first"),
@@ -176,23 +186,24 @@ def drift_rate_by_day(versioned: DataFrame) -> DataFrame:
         F.countDistinct("fingerprint").alias("shapes"))
 
 
-def producer_version_shapes(versioned: DataFrame) -> DataFrame:
-    """Per entity and producer ``schema_version``: records, distinct shapes and
-    the greatest observed version. The producer's counter is read only when it
-    is an integral JSON number."""
-    from driftlake.functions.json import field, json_kind
-    v = field(F.col("fields"), "schema_version")
+def producer_version(fields):
+    """The producer's ``schema_version``, read only when it is an integral JSON number."""
+    v = field(fields, "schema_version")
     as_dec = F.try_variant_get(v, "$", "decimal(38,10)")
     integral = (json_kind(v) == "number") & (as_dec == F.floor(as_dec))
-    producer = F.when(integral, as_dec.try_cast("int"))
-    return versioned.groupBy("entity", producer.alias("producer_version")).agg(
+    return F.when(integral, as_dec.try_cast("int"))
+
+
+def producer_version_shapes(versioned: DataFrame) -> DataFrame:
+    """Per entity and ``producer_version``: records, distinct shapes and the
+    greatest observed version."""
+    return versioned.groupBy("entity", "producer_version").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("fingerprint").alias("shapes"),
         F.max("version").alias("max_version"))
 
 
 def field_types(records: DataFrame) -> DataFrame:
     """Per entity and top-level field: records having it and the JSON types seen."""
-    from driftlake.functions.json import json_kind
     fields = records.select("entity", F.explode("fields").alias("field_name", "v"))
     return fields.groupBy("entity", "field_name").agg(
         F.count(F.lit(1)).alias("records"),

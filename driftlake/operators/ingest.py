@@ -3,9 +3,10 @@
 * ``conform`` coerces each contract column (``functions.coerce``) and gives
   the record a status: ``null_key`` if the key is NULL, else ``bad_type`` if
   any value could not be converted, else ``too_long`` if a text exceeds its
-  limit, else ``ok``. Fields outside the contract go, by exact name, into
-  ``_rescued_data``, a JSON object that is ``{}`` when there is nothing to
-  rescue.
+  limit, else ``ok``. The typed columns stand in the struct ``row``, so that a
+  contract may name its columns as it likes. Fields outside the contract go, by
+  exact name, into ``_rescued_data``, a JSON object that is ``{}`` when there
+  is nothing to rescue.
 * ``reject_reason`` gives every record of every landing its first failing
   reason: unknown_entity, malformed_json, null_key, bad_type, too_long.
 * ``first_write`` keeps, per key, the first ok record in arrival order. A
@@ -20,13 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftlake.contracts import EntitySpec, bronze_columns
+from driftlake.contracts import EntitySpec
 from driftlake.functions.coerce import coerce
 from driftlake.functions.json import field
 from driftlake.sources.landed import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)
-STATUSES = ("ok", "null_key", "bad_type", "too_long")
+RECORD_ID = ["file_name", "landed_at", "line_no", "entity"]
 
 
 def _any(flags):
@@ -34,8 +35,9 @@ def _any(flags):
 
 
 def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed contract columns, ``_rescued_data``, ``record_key`` and ``status``
-    for parsed records of one entity (other entities' rows are dropped)."""
+    """The struct ``row`` of typed contract columns, ``_rescued_data``,
+    ``record_key`` and ``status`` for the records of one entity (other entities'
+    rows are dropped). A record that did not parse is ``malformed_json``."""
     n = len(spec.columns)
     fields = F.col("fields")
     known = F.array(*[F.lit(c) for c in spec.column_names])
@@ -48,43 +50,39 @@ def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
     typed, bad = [], []
     for i, c in enumerate(spec.columns):
         value, is_bad = coerce(F.col(f"_v{i}"), c.spark_type)
-        typed.append(value.alias(c.name))
+        typed.append(value.alias(f"_t{i}"))
         bad.append(is_bad.alias(f"_bad{i}"))
     out = staged.select(*records.columns, "_rescued_data", *typed, *bad)
-    too_long = [F.coalesce(F.char_length(c.name) > F.lit(c.max_length), F.lit(False))
-                for c in spec.columns if c.max_length is not None]
-    key = F.col(spec.key)
-    status = (F.when(key.isNull(), "null_key")
+    too_long = [F.coalesce(F.char_length(f"_t{i}") > F.lit(c.max_length), F.lit(False))
+                for i, c in enumerate(spec.columns) if c.max_length is not None]
+    key = F.col(f"_t{spec.column_names.index(spec.key)}")
+    status = (F.when(~F.col("parse_ok"), "malformed_json").when(key.isNull(), "null_key")
               .when(_any([F.col(f"_bad{i}") for i in range(n)]), "bad_type")
               .when(_any(too_long), "too_long").otherwise("ok"))
-    return (out.withColumn("record_key", key.cast("string")).withColumn("status", status)
-            .drop(*[f"_bad{i}" for i in range(n)]))
+    row = F.struct(*[F.col(f"_t{i}").alias(c.name) for i, c in enumerate(spec.columns)])
+    return out.select(*records.columns, "_rescued_data", row.alias("row"),
+                      key.cast("string").alias("record_key"), status.alias("status"))
 
 
 def conform_status(records: DataFrame, specs: dict[str, EntitySpec]) -> DataFrame:
     """(file_name, landed_at, line_no, entity, record_key, status) of every
-    parsed record of a known entity."""
-    cols = ["file_name", "landed_at", "line_no", "entity", "record_key", "status"]
-    parts = [conform(records, s).select(*cols) for s in specs.values()]
+    record of a known entity."""
+    parts = [conform(records, s).select(*RECORD_ID, "record_key", "status") for s in specs.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def reject_reason(records: DataFrame, statuses: DataFrame, specs: dict[str, EntitySpec]) -> DataFrame:
-    """Rejected records with their first failing reason.
+def reject_reason(records: DataFrame, specs: dict[str, EntitySpec]) -> DataFrame:
+    """Rejected records with their first failing reason, from all records of ``event_records``.
 
-    ``records`` are all records of ``event_records``; ``statuses`` the output
-    of ``conform_status`` for the known, parsed ones.
+    Each branch reads the files of its own entities alone, so every file is parsed once.
     """
-    known = F.col("entity").isin(list(specs))
-    early = (records.filter(~known | ~F.col("parse_ok"))
-             .select("file_name", "landed_at", "line_no", "entity",
-                     F.when(~known, "unknown_entity").otherwise("malformed_json").alias("reason")))
-    late = (statuses.filter(F.col("status") != "ok")
-            .select("file_name", "landed_at", "line_no", "entity", F.col("status").alias("reason")))
-    return early.unionByName(late)
+    unknown = records.filter(~F.col("entity").isin(list(specs))).select(
+        *RECORD_ID, F.lit("unknown_entity").alias("reason"))
+    failed = conform_status(records, specs).filter(F.col("status") != "ok")
+    return unknown.unionByName(failed.select(*RECORD_ID, F.col("status").alias("reason")))
 
 
 def first_write(ok: DataFrame, spec: EntitySpec, stored_keys: DataFrame | None = None) -> DataFrame:
@@ -106,13 +104,9 @@ def first_write(ok: DataFrame, spec: EntitySpec, stored_keys: DataFrame | None =
 
 def bronze_rows(winners: DataFrame, spec: EntitySpec, ingest_time, keep: list[str] | None = None) -> DataFrame:
     """Bronze table rows: contract columns in order, then ``_rescued_data``,
-    ``_ingested_at`` (the job's clock) and ``_schema_version`` (the observed
-    per-entity version of the winning record), then the ``keep`` columns."""
-    cols = [F.col(c.name) for c in spec.columns]
-    return winners.select(*cols, "_rescued_data",
-                          F.lit(ingest_time).cast("timestamp_ntz").alias("_ingested_at"),
-                          F.col("version").cast("int").alias("_schema_version"), *(keep or []))
-
-
-def bronze_schema(spec: EntitySpec) -> str:
-    return ", ".join(f"{n} {t}" for n, t in bronze_columns(spec))
+    ``_ingested_at`` (the job's clock), ``_schema_version`` (the observed
+    per-entity version of the winning record, where ``winners`` carry a
+    ``version``) and the ``keep`` columns."""
+    version = [F.col("version").cast("int").alias("_schema_version")] if "version" in winners.columns else []
+    return winners.select(*[F.col("row").getField(c).alias(c) for c in spec.column_names], "_rescued_data",
+                          F.lit(ingest_time).cast("timestamp_ntz").alias("_ingested_at"), *version, *(keep or []))

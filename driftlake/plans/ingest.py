@@ -43,11 +43,6 @@ def dedup_first_write(spark: SparkSession, folder: str) -> DataFrame:
     return _winners_all(ingest_run(spark, folder))
 
 
-def _single(spark: SparkSession, folder: str) -> IngestRun:
-    # One entity: its filter reaches the scan, so only its files are parsed.
-    return ingest_run(spark, folder, materialize=False)
-
-
 def bronze_table(run: IngestRun, entity: str) -> DataFrame:
     """An entity's bronze rows with ``_rescued_data`` as JSON text."""
     return run.bronze(entity).withColumn("_rescued_data", F.to_json("_rescued_data"))
@@ -55,22 +50,22 @@ def bronze_table(run: IngestRun, entity: str) -> DataFrame:
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze orders: first valid record per order_id."""
-    return bronze_table(_single(spark, folder), "orders")
+    return bronze_table(ingest_run(spark, folder), "orders")
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze customers: first valid record per customer_id."""
-    return bronze_table(_single(spark, folder), "customers")
+    return bronze_table(ingest_run(spark, folder), "customers")
 
 
 def bronze_items(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze items: first valid record per order_item_id."""
-    return bronze_table(_single(spark, folder), "items")
+    return bronze_table(ingest_run(spark, folder), "items")
 
 
 def bronze_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Final bronze payments: first valid record per payment_id."""
-    return bronze_table(_single(spark, folder), "payments")
+    return bronze_table(ingest_run(spark, folder), "payments")
 
 
 def stamp_ingest_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,11 +85,11 @@ def lost_corrections(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for e, spec in run.specs.items():
         compared = [c for c in spec.column_names if c not in ("emitted_at", "schema_version")]
-        ok = run.conformed(e).filter(F.col("status") == "ok").select("record_key", "landed_at", *compared)
-        first = run.winners(e).select("record_key", *[F.col(c).alias(f"_w_{c}") for c in compared])
+        ok = run.conformed(e).filter(F.col("status") == "ok").select("record_key", "landed_at", F.col("row").alias("later"))
+        first = run.winners(e).select("record_key", F.col("row").alias("first"))
         all_same = F.lit(True)
         for c in compared:
-            all_same = all_same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+            all_same = all_same & F.col("later").getField(c).eqNullSafe(F.col("first").getField(c))
         part = (ok.join(first, "record_key").filter(~all_same)
                 .groupBy("record_key").agg(F.count(F.lit(1)).alias("differing"),
                                            F.max("landed_at").alias("last_landed_at"))

@@ -7,11 +7,12 @@ repeated batch writes the same rows again instead of adding them. This
 assumes one writer per output root.
 
 A batch runs in two passes over its landings. The first parses them once and
-stages every record (``staging``); everything else reads that table, so the
-JSON is never parsed twice and a lost executor only repeats cheap work:
+stages every record (``staging``); the second conforms and versions each staged
+record once and keeps the result for the tables below, so the JSON is never
+parsed twice and a lost executor only repeats cheap work:
 
 * ``history``: every parsed known-entity record with fingerprint, version,
-  change, conform status and key (the drift log as a table);
+  change, conform status and key, without its payload (the drift log as a table);
 * ``bronze/<entity>``: first valid record per key not loaded before;
 * ``loads``: which record loaded each key;
 * ``quarantine``: rejected records with reason and text;
@@ -22,17 +23,21 @@ JSON is never parsed twice and a lost executor only repeats cheap work:
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, load_contracts
 from driftlake.operators import drift, ingest
-from driftlake.plans.run import DEFAULT_CLOCK
 from driftlake.sources.landed import event_records
 
-TABLES = ("staging", "history", "loads", "quarantine", "registry", "accounting")
+ACCOUNTING_SCHEMA = "entity string, records bigint, loaded bigint, duplicates bigint, rejected bigint"
+
+
+def utc_now() -> dt.datetime:
+    """The current time as UTC wall time."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 class LakeStore:
@@ -49,29 +54,33 @@ class LakeStore:
     def bronze_path(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 
-    def _has_data(self, path: str) -> bool:
+    def batches(self, path: str) -> list[int]:
+        """Ids of the batches stored in a table, from the names of its partitions."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        return len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/_batch_id=*/*.parquet"))) > 0
+        partitions = jvm.org.apache.hadoop.fs.Path(path + "/_batch_id=*")
+        fs = partitions.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [int(p.getPath().getName().partition("=")[2]) for p in fs.globStatus(partitions) or []]
 
     def read(self, path: str, before: int | None = None, among: list[int] | None = None) -> DataFrame | None:
         """Rows of a batch-partitioned table, optionally only batches below
-        ``before`` or among ``among``; None when no rows were written yet."""
-        if not self._has_data(path):
+        ``before`` or among ``among``; None when it holds no such batch. Only the
+        partitions among ``among`` are listed."""
+        stored = self.batches(path)
+        wanted = [b for b in stored if (before is None or b < before) and (among is None or b in among)]
+        if not wanted:
             return None
-        df = self.spark.read.parquet(path)
-        if before is not None:
-            df = df.filter(F.col("_batch_id") < before)
         if among is not None:
-            df = df.filter(F.col("_batch_id").isin(among))
-        return df
+            return self.spark.read.option("basePath", path).parquet(*[f"{path}/_batch_id={b}" for b in wanted])
+        df = self.spark.read.parquet(path)
+        return df if before is None else df.filter(F.col("_batch_id") < before)
 
     def write(self, df: DataFrame, path: str) -> None:
-        """Overwrite the batch partitions present in ``df`` (column _batch_id)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Overwrite the batch partitions present in ``df`` (column _batch_id).
+
+        Rows are gathered by batch first, so that a batch has few files; adaptive
+        execution divides a large batch among several tasks.
+        """
+        (df.hint("rebalance", "_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_batch_id").parquet(path))
         if self.on_write is not None:
             self.on_write(path)
@@ -121,15 +130,16 @@ def _registry_rows(hist: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 
 def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpec], root: str,
-                   batch_of=None, batch_id: int = 0, clock: dt.datetime = DEFAULT_CLOCK,
+                   batch_of=None, batch_id: int = 0, clock: dt.datetime | None = None,
                    slices: int | None = None, on_write=None) -> list[int]:
     """Ingest landings into the tables under ``root`` as one or more batches.
 
     ``batch_of`` is a column expression over the landings giving each its
     batch id (ids must grow with landing time); without it every landing
     belongs to batch ``batch_id``. All batches are processed in one pass and
-    give the tables that ingesting them one after another would give. Returns
-    the batch ids written. ``on_write(path)`` runs after each table write
+    give the tables that ingesting them one after another would give. ``clock``
+    is the ingest time to stamp, by default the current one. Returns the batch
+    ids written. ``on_write(path)`` runs after each table write
     (used to inject failures).
     """
     spark = landed.sparkSession
@@ -157,58 +167,50 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     prior = store.registry_before(first)
     stored = {e: store.bronze(e, before=first) for e in specs}
     stored = {e: df for e, df in stored.items() if df is not None}
-    known = staged.filter(F.col("parse_ok") & F.col("entity").isin(known_names))
-    versioned = drift.assign_versions(known, prior, slices, known.select("entity", "landed_at"))
-    parts = []
+    known = drift.with_shape(staged.filter(F.col("parse_ok") & F.col("entity").isin(known_names)))
+    clock = clock or utc_now()
+    conformed = {}
     for e, spec in specs.items():
-        parts.append(ingest.conform(versioned.filter(F.col("entity") == e), spec).select(
-            "file_name", "landed_at", "line_no", "entity", "fingerprint", "field_names", "version", "changed",
-            "is_first", F.array_join(F.array_sort(F.array_except("columns", "prev_columns")), ",").alias("added"),
-            F.array_join(F.array_sort(F.array_except("prev_columns", "columns")), ",").alias("dropped"),
-            "columns", "record_key", "status", "payload", "_batch_id"))
-    hist = parts[0]
-    for p in parts[1:]:
-        hist = hist.unionByName(p)
-    store.write(hist, store.path("history"))
+        rows = ingest.conform(known, spec).select(
+            *ingest.RECORD_ID, "_batch_id", "field_names", "columns", "fingerprint", "record_key", "status", "row",
+            "_rescued_data", F.when(F.col("status") != "ok", F.to_json("payload")).alias("body"))
+        conformed[e] = drift.assign_versions(rows, prior, slices, known.select("entity", "landed_at"))
+
+    def every(columns: list) -> DataFrame:
+        return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in conformed.values()])
+
+    store.write(every([
+        *ingest.RECORD_ID, "fingerprint", "field_names", "version", "changed", "is_first",
+        F.array_join(F.array_sort(F.array_except("columns", "prev_columns")), ",").alias("added"),
+        F.array_join(F.array_sort(F.array_except("prev_columns", "columns")), ",").alias("dropped"),
+        "columns", "record_key", "status", "_batch_id"]), store.path("history"))
     hist = store.read(store.path("history"), among=batch_ids)
 
     loads = []
-    if hist is not None:
-        rehydrated = hist.withColumn("fields", F.col("payload").try_cast("map<string, variant>"))
-        for e, spec in specs.items():
-            conformed = ingest.conform(rehydrated.filter(F.col("entity") == e), spec)
-            keep = ["file_name", "landed_at", "line_no", "entity", "version", "record_key",
-                    *spec.column_names, "_rescued_data", "_batch_id"]
-            seen = stored.get(e)
-            if seen is not None:
-                # Stored keys this run could collide with: a semi join against the
-                # run's candidate keys (read from the stored history, one column)
-                # lets a small batch be broadcast instead of shuffling every
-                # stored key; the anti join then meets only that reduced set.
-                candidates = hist.filter((F.col("entity") == e) & (F.col("status") == "ok")).select(
-                    "record_key").distinct()
-                seen = seen.select(F.col(spec.key).cast("string").alias("record_key")).join(
-                    candidates, "record_key", "left_semi").withColumnRenamed("record_key", spec.key)
-            winners = ingest.first_write(conformed.filter(F.col("status") == "ok").select(*keep), spec, seen)
-            store.write(ingest.bronze_rows(winners, spec, clock, keep=["_batch_id"]), store.bronze_path(e))
-            loads.append(winners.select("entity", "record_key", "file_name", "landed_at", "line_no", "_batch_id"))
-    if loads:
-        loaded = loads[0]
-        for p in loads[1:]:
-            loaded = loaded.unionByName(p)
-        store.write(loaded, store.path("loads"))
-
-    early = staged.filter(~F.col("entity").isin(known_names) | ~F.col("parse_ok")).select(
-        "file_name", "landed_at", "line_no", "entity",
-        F.when(~F.col("entity").isin(known_names), "unknown_entity").otherwise("malformed_json").alias("reason"),
+    for e, spec in specs.items():
+        ok = conformed[e].filter(F.col("status") == "ok")
+        seen = stored.get(e)
+        if seen is not None:
+            # Stored keys this run could collide with: a semi join against the
+            # run's candidate keys lets a small batch be broadcast instead of
+            # shuffling every stored key; the anti join then meets only that
+            # reduced set.
+            seen = seen.select(F.col(spec.key).cast("string").alias("record_key")).join(
+                ok.select("record_key").distinct(), "record_key", "left_semi").withColumnRenamed("record_key", spec.key)
+        record = [*ingest.RECORD_ID, "record_key", "_batch_id"]
+        winners = ingest.first_write(ok.select(*record, "version", "row", "_rescued_data"), spec, seen)
+        store.write(ingest.bronze_rows(winners, spec, clock, keep=["_batch_id"]), store.bronze_path(e))
+        loads.append(ingest.first_write(ok.select(*record), spec, seen).select(*record))
+    store.write(reduce(DataFrame.unionByName, loads), store.path("loads"))
+
+    unknown = ~F.col("entity").isin(known_names)
+    early = staged.filter(unknown | ~F.col("parse_ok")).select(
+        *ingest.RECORD_ID, F.when(unknown, "unknown_entity").otherwise("malformed_json").alias("reason"),
         F.coalesce("body", F.to_json("payload")).alias("body"), "_batch_id")
-    rejects = early
+    late = every([*ingest.RECORD_ID, F.col("status").alias("reason"), "body", "_batch_id"]).filter("reason != 'ok'")
     if hist is not None:
-        rejects = early.unionByName(hist.filter(F.col("status") != "ok").select(
-            "file_name", "landed_at", "line_no", "entity", F.col("status").alias("reason"),
-            F.to_json("payload").alias("body"), "_batch_id"))
         store.write(_registry_rows(hist, prior), store.path("registry"))
-    store.write(rejects, store.path("quarantine"))
+    store.write(early.unionByName(late), store.path("quarantine"))
 
     counts = staged.groupBy("_batch_id", "entity").agg(F.count(F.lit(1)).alias("records"))
     for name, table in (("loaded", "loads"), ("rejected", "quarantine")):
@@ -226,17 +228,22 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
 
 
 def ingest_batch(landed: DataFrame, contracts, root: str, batch_id: int = 0,
-                 clock: dt.datetime = DEFAULT_CLOCK, slices: int | None = None, on_write=None) -> DataFrame:
+                 clock: dt.datetime | None = None, slices: int | None = None, on_write=None) -> DataFrame:
     """Ingest one batch of landings; returns the batch's accounting."""
     ingest_batches(landed, contracts, root, None, batch_id, clock, slices, on_write)
-    return LakeStore(landed.sparkSession, root).read(f"{root.rstrip('/')}/accounting", among=[batch_id]).drop(
-        "_batch_id")
+    return _accounting_rows(landed.sparkSession, root, [batch_id])
+
+
+def _accounting_rows(spark: SparkSession, root: str, among: list[int] | None = None) -> DataFrame:
+    # Batches that held ignored names alone leave no rows.
+    store = LakeStore(spark, root)
+    rows = store.read(store.path("accounting"), among=among)
+    return spark.createDataFrame([], ACCOUNTING_SCHEMA) if rows is None else rows.drop("_batch_id")
 
 
 def accounting(root: str, spark: SparkSession) -> DataFrame:
     """Per entity prefix, totals over all batches stored under ``root``."""
-    acct = LakeStore(spark, root).read(f"{root.rstrip('/')}/accounting")
-    return acct.groupBy("entity").agg(*[F.sum(c).cast("bigint").alias(c)
+    return _accounting_rows(spark, root).groupBy("entity").agg(*[F.sum(c).cast("bigint").alias(c)
                                         for c in ("records", "loaded", "duplicates", "rejected")])
 
 
@@ -251,16 +258,5 @@ def day_batch(ts):
     return F.date_format(ts, "yyyyMMdd").cast("bigint")
 
 
-def day_batches(landed: DataFrame) -> list[dt.date]:
-    """Distinct UTC landing dates, in order: one batch per day."""
-    return [r[0] for r in landed.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
-
-
 def batch_id_of(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
-
-
-def ensure_folder(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path

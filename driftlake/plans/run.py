@@ -1,17 +1,13 @@
 """One ingestion run over landed files, as lazily built DataFrames.
 
 ``IngestRun`` wires the operators together: landings → event records →
-versions → conformed records → rejects and first writes → bronze tables →
-silver and gold. Every property is a lazy DataFrame, and Catalyst prunes what a
-query does not use. The versioned records feed four entity branches (and the
-rejects), so by default they are computed once and checkpointed to the shared
-folder named by ``spark.checkpoint.dir``; with ``materialize=False`` each
-branch instead pushes its entity filter through the versioning window (entity
-is its partition key) down to the scan and parses only its own files.
-
-The same wiring serves the batch job, which writes the results
-(``plans.jobs``), and the streaming job, which runs it per micro-batch with
-the registry and keys stored by earlier batches.
+conformed records → rejects and first writes → bronze tables → silver and gold.
+Each entity has a branch of its own, whose filter reaches the scan, so a file is
+parsed only by the branch that needs it.
+
+Versions are planned only for results that return them. The drift queries number
+bare shapes without payloads; bronze tables with their system columns number the
+conformed rows.
 """
 
 from __future__ import annotations
@@ -24,7 +20,6 @@ from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, entities_frame, load_contracts
 from driftlake.operators import commerce, drift, ingest
-from driftlake.session import shared_dir
 from driftlake.sources.landed import entity_prefix, event_records
 
 # Clock of the ingest when a job is given none: stamps _ingested_at and stands
@@ -42,8 +37,7 @@ class IngestRun:
 
     def __init__(self, landed: DataFrame, contracts: DataFrame | dict[str, EntitySpec],
                  clock: dt.datetime = DEFAULT_CLOCK, prior: DataFrame | None = None,
-                 stored: dict[str, DataFrame] | None = None, slices: int | None = None,
-                 materialize: bool = True):
+                 stored: dict[str, DataFrame] | None = None, slices: int | None = None):
         self.spark = landed.sparkSession
         self.landed = landed
         self.specs = contracts if isinstance(contracts, dict) else load_contracts(contracts)
@@ -51,7 +45,6 @@ class IngestRun:
         self.prior = prior
         self.stored = stored or {}
         self.slices = slices
-        self.materialize = materialize
 
     # ---- records and drift -------------------------------------------------
     @cached_property
@@ -71,16 +64,16 @@ class IngestRun:
                 .select(entity_prefix(F.col("file_name")).alias("entity"), "landed_at")
                 .filter(F.col("entity").isin(list(self.specs))))
 
+    def with_versions(self, records: DataFrame) -> DataFrame:
+        return drift.assign_versions(records, self.prior, self.slices, self.arrivals)
+
     @cached_property
     def versioned(self) -> DataFrame:
-        """Versioned records. With ``materialize`` they are computed once and
-        checkpointed to the shared folder, so the four entity branches of a
-        plan read them instead of parsing and versioning again."""
-        out = drift.assign_versions(self.known, self.prior, self.slices, self.arrivals)
-        if self.materialize:
-            shared_dir(self.spark)
-            out = out.checkpoint(eager=True)
-        return out
+        """Shape and version of every known record, without its payload."""
+        shaped = drift.with_shape(self.known)
+        return self.with_versions(shaped.select(
+            *ingest.RECORD_ID, "field_names", "columns", "fingerprint",
+            drift.producer_version(F.col("fields")).alias("producer_version")))
 
     @cached_property
     def registry_state(self) -> DataFrame:
@@ -91,31 +84,35 @@ class IngestRun:
         return entities_frame(self.spark, self.specs)
 
     # ---- conform, reject, first write ------------------------------------
-    def conformed(self, entity: str) -> DataFrame:
-        return ingest.conform(self.versioned, self.specs[entity])
+    def conformed(self, entity: str, versions: bool = False) -> DataFrame:
+        """The entity's parsed records as typed rows, with ``version`` if wanted."""
+        spec = self.specs[entity]
+        kept = [*ingest.RECORD_ID, "record_key", "status", "row", "_rescued_data"]
+        if not versions:
+            return ingest.conform(self.known, spec).select(*kept)
+        shaped = ingest.conform(drift.with_shape(self.known), spec).select(*kept, "columns", "fingerprint")
+        return self.with_versions(shaped).select(*kept, "version")
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return ingest.conform_status(self.versioned, self.specs)
+        return ingest.conform_status(self.known, self.specs)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return ingest.reject_reason(self.records, self.statuses, self.specs)
+        return ingest.reject_reason(self.records, self.specs)
 
-    def winners(self, entity: str) -> DataFrame:
-        spec = self.specs[entity]
-        keep = ["file_name", "landed_at", "line_no", "entity", "version", "record_key",
-                *spec.column_names, "_rescued_data"]
-        ok = self.conformed(entity).filter(F.col("status") == "ok").select(*keep)
-        return ingest.first_write(ok, spec, self.stored.get(entity))
+    def winners(self, entity: str, versions: bool = False) -> DataFrame:
+        ok = self.conformed(entity, versions).filter(F.col("status") == "ok").drop("status")
+        return ingest.first_write(ok, self.specs[entity], self.stored.get(entity))
 
     def bronze(self, entity: str) -> DataFrame:
-        return ingest.bronze_rows(self.winners(entity), self.specs[entity], self.clock)
+        """New bronze rows with all system columns."""
+        return ingest.bronze_rows(self.winners(entity, versions=True), self.specs[entity], self.clock)
 
     # ---- silver and gold ---------------------------------------------------
     def table(self, entity: str) -> DataFrame:
-        """The entity's bronze table: stored rows plus this run's new rows."""
-        new = self.bronze(entity)
+        """The entity's bronze table without observed versions: stored rows plus this run's new rows."""
+        new = ingest.bronze_rows(self.winners(entity), self.specs[entity], self.clock)
         stored = self.stored.get(entity)
         return new if stored is None else stored.select(*new.columns).unionByName(new)
 
