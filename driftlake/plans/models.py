@@ -23,10 +23,10 @@ FEATURES = ["log_item_price", "log_total", "item_count", "freight_share", "insta
 
 
 def order_features(silver: DataFrame) -> DataFrame:
-    """Numeric features of silver orders that have items."""
+    """Numeric features of silver orders; one without items has zeros."""
     total = F.col("total_value").cast("double")
-    mean_price = total / F.col("item_count")
-    return (silver.filter(F.col("item_count") > 0)
+    mean_price = total / F.greatest("item_count", F.lit(1))
+    return (silver
             .select("order_id", F.col("is_burst_event").cast("double").alias("label"),
                     F.log1p(F.greatest(mean_price, F.lit(0.0))).alias("log_item_price"),
                     F.log1p(F.greatest(total, F.lit(0.0))).alias("log_total"),
@@ -41,11 +41,11 @@ def holdout_flag(order_id, share: float = 0.2):
 
 
 def train(features: DataFrame):
-    """Fit the scoring model on the features' labels."""
+    """Fit the scoring model on the labels of orders that have items."""
+    features = features.filter("item_count > 0")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             weightCol="weight")
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features",
-                                                handleInvalid="skip"), lr])
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), lr])
     positives = features.agg(F.avg("label")).first()[0] or 0.0
     # Bursts are rare; weight classes so both count equally.
     w = F.when(F.col("label") == 1.0, F.lit(0.5 / max(positives, 1e-6))).otherwise(
