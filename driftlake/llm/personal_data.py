@@ -268,6 +268,23 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, in
     return [sorted(x) for x in found]
 
 
+def mask_spans(text: str, spans: list[dict]) -> str:
+    """Put kinds in brackets in place of spans. Those that overlap give way as one, to the kind of the longest."""
+    merged: list[tuple[int, int, dict]] = []
+    for s in sorted(spans, key=lambda s: s["start"]):
+        start, end = s["start"], s["end"]
+        if merged and start < merged[-1][1]:
+            start, before, longest = merged.pop()
+            end = max(end, before)
+            s = max(longest, s, key=lambda x: x["end"] - x["start"])
+        merged.append((start, end, s))
+    out, done = [], 0
+    for start, end, s in merged:
+        out += [text[done:start], f"[{s['kind']}]"]
+        done = end
+    return "".join(out) + text[done:]
+
+
 SPAN = "struct<kind:string,start:int,end:int,by_pattern:boolean>"
 
 
@@ -275,9 +292,10 @@ def personal_data(docs: DataFrame, mask: bool = False, examples: list[str] = EXA
     """Add ``spans``: kind, start, end (code points, end exclusive) and whether a fixed pattern found it.
 
     Spans are in order of kind (email, ip, card, phone) and start. With ``mask``,
-    each span in ``text`` gives way to its kind in brackets. A null or empty text
-    has no spans and stays as it is; other columns are kept, and so are repeated rows.
-    A column named like an added one gives way.
+    each span in ``text`` gives way to its kind in brackets, and overlapping ones
+    to that of the longest. A null or empty text has no spans and stays as it is;
+    other columns are kept, and so are repeated rows. A column named like an added
+    one gives way.
     """
     docs = docs.drop("spans")
     held = docs.sparkSession.sparkContext.broadcast(Tagger(examples))
@@ -296,8 +314,7 @@ def personal_data(docs: DataFrame, mask: bool = False, examples: list[str] = EXA
             if mask:
                 new = texts.to_pylist()
                 for i in may.tolist():
-                    for s in sorted(spans[i], key=lambda s: (-s["start"], -s["end"])):
-                        new[i] = new[i][:s["start"]] + f"[{s['kind']}]" + new[i][s["end"]:]
+                    new[i] = mask_spans(new[i], spans[i])
                 columns["text"] = pa.array(new, pa.string())
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(spans, kind)], [*columns, "spans"])

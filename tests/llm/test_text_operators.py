@@ -176,6 +176,13 @@ def test_personal_data_patterns_and_tagger(spark):
     assert masked.text == "[phone]!" and masked.lang == "en"
 
 
+def test_masking_keeps_the_text_after_overlapping_spans(spark):
+    texts = ["Mail reply+15551234567@mail.example.com before noon, please.", "Or x@10.0.0.3, then 10.0.0.4 and +1.20.30.40.50 today."]
+    found = personal_data.personal_data(documents(spark, texts), mask=True).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["Mail [email] before noon, please.", "Or [email], then [ip] and [phone] today."]
+    assert {s.kind for s in found[0].spans} == {"email", "phone"}
+
+
 def test_text_counts_match_brute_force(spark):
     texts = [*ODD, "a b c d e f a b c d e", "a a a a a a a", "# x\ny\n# x\n \n \ny y", "p q r s t p q r s t p q r s t u"]
     rows = quality_rules.measure(documents(spark, texts)).orderBy("doc_id").collect()
