@@ -3,7 +3,8 @@
 Byte-pair vocabularies that split text into words first never join text across
 the start of a white space run, nor a letter with a sign after it. So a text's
 ids are those of its parts, cut at these places. Each distinct part is encoded
-once and its ids are copied to wherever it stands.
+once and its ids are copied to wherever it stands. Texts that hold the string of
+an added token, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -43,9 +44,11 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.known: dict[int, bytes] = {}
+        # Wide spaces may merge with ASCII ones next to them, and an added token's string is one id across all cuts.
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "(?i)" + "|".join([WIDE_SPACE, *added])
 
         ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", " a", "A")]
         self.drops_space, self.lowers = ids[0] == ids[1], ids[0] == ids[2]
@@ -65,11 +68,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts together, and each text's bounds in them; null is the empty text."""
         texts = texts.fill_null("")
-        wide = pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)
-        # Wide spaces may merge with ASCII ones next to them: such texts are encoded whole.
-        whole = self._encode(texts.filter(pa.array(wide)).to_pylist()) if wide.any() else []
+        uncut = pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)
+        whole = self._encode(texts.filter(pa.array(uncut)).to_pylist()) if uncut.any() else []
         if whole:
-            texts = pc.if_else(pa.array(wide), "", texts)
+            texts = pc.if_else(pa.array(uncut), "", texts)
         raw, bounds = text_bytes(texts)
         kind = _KINDS[raw]
         cut = np.zeros(len(raw), bool)
@@ -87,7 +89,7 @@ class TextEncoder:
         ids = ids[np.arange(n.sum()) + np.repeat(sources[part] - places, n)]
         counts = sum_runs(n, np.searchsorted(starts, bounds))
         if whole:
-            ids, counts = _insert(ids, counts, np.flatnonzero(wide), whole)
+            ids, counts = _insert(ids, counts, np.flatnonzero(uncut), whole)
         return ids, np.concatenate([[0], np.cumsum(counts)])
 
     def _look_up(self, keys: list[int], raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:

@@ -9,9 +9,10 @@ from math import log10
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from driftlake.llm import class_model, orc_tokens, packing, quality_model
-from driftlake.llm.tokens import TextEncoder, vocabulary_file
+from driftlake.llm.tokens import vocabulary_file
 
 
 def test_class_model_counts_and_beats_single_words(spark):
@@ -76,7 +77,7 @@ def test_long_documents_are_cut_and_others_are_not(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     vocabulary = vocabulary_file("word_bpe_49k.json")
     rows = packing.token_pieces(docs, vocabulary, capacity=300).orderBy("doc_id", "piece").collect()
-    plain = TextEncoder(vocabulary).tokenizer
+    plain = Tokenizer.from_file(vocabulary)
     for i, text in enumerate(texts):
         mine = [r for r in rows if r.doc_id == i]
         assert [x for r in mine for x in r.ids] == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
@@ -84,11 +85,11 @@ def test_long_documents_are_cut_and_others_are_not(spark):
 
 
 def test_token_files_give_back_all_ids(spark, tmp_path):
-    texts = ["b c", None, "", "long " * 3_000, "b c"]
+    texts = ["b c", None, "", "long " * 3_000, "b <|endoftext|> c"]
     docs = spark.createDataFrame([(9 - i if i else None, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     path, vocabulary = str(tmp_path / "tokens"), vocabulary_file("byte_bpe_50k.json")
     orc_tokens.write_tokens(docs, path, vocabulary)
-    plain = TextEncoder(vocabulary).tokenizer
+    plain = Tokenizer.from_file(vocabulary)
     stored = {r.doc_id: r.ids for r in orc_tokens.read_tokens(spark, path).collect()}
     assert stored == {9 - i if i else None: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
     assert {r.doc_id for r in orc_tokens.read_tokens(spark, path, 6, 7).collect()} == {6, 7}

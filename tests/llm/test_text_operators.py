@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from driftlake.llm import decontamination, main_text, near_duplicates, personal_data, quality_rules, sharding
 from driftlake.llm.tokens import TextEncoder, vocabulary_file
@@ -41,12 +42,12 @@ def test_word_hashes_depend_on_the_word_alone():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_parts_equals_encoding_whole_texts(name):
     rng = random.Random(1)
-    texts = ODD[:7] + ["a  b", "don't we'll", "<|endoftext|>"] + [
+    texts = ODD[:7] + ["a  b", "don't we'll", "<|endoftext|>", "a <|endoftext|> b", "x<|startoftext|>y  <|ENDOFTEXT|>"] + [
         "".join(rng.choice(" \n\tab.B1é'") for _ in range(40)) for _ in range(300)]
-    encoder = TextEncoder(vocabulary_file(name))
-    ids, bounds = encoder.encode(pa.array(texts))
+    ids, bounds = TextEncoder(vocabulary_file(name)).encode(pa.array(texts))
+    plain = Tokenizer.from_file(vocabulary_file(name))
     for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
-        assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 def test_shards_are_contiguous_and_balanced(spark):
