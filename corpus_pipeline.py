@@ -52,9 +52,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all tokens in as few sequences as possible: a row for each piece of a document."""
-    cut = packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json"), keep_ids=False)
-    return packing.pack(cut)
+    """Place all tokens in as few sequences as possible: a row with its ids for each piece of a document.
+
+    The pieces are stored first, so that packing moves their lengths alone.
+    """
+    path = scratch_dir(spark, "pieces")
+    cut = packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json"))
+    cut.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.join(packing.pack(stored.select("_piece", "length")).drop("length"), "_piece").drop("_piece")
 
 
 STAGES = [
