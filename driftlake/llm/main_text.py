@@ -1,9 +1,9 @@
 """Main text of web pages by two-pass block rules.
 
-A page is cut into blocks of text. The first pass decides blocks by where they
-stand, by the share of their text in links, by their length and by how many of
-their words are stop words. The second pass gives short undecided blocks the
-label of the nearest decided ones.
+A page is cut into blocks of text. The first pass decides blocks by the share of
+their text in links, by their length and by how many of their words are stop
+words; standing in an article or main element only adds to that share. The second
+pass gives undecided blocks the label of the nearest decided one in their element.
 """
 
 from __future__ import annotations
@@ -49,11 +49,14 @@ LONG = 200
 LINKED = 0.5
 STOPPED = 0.3
 SOME_STOPPED = 0.15
+#: What standing in an article or main element adds to a block's share of stop words.
+MAIN_WEIGHT = 0.1
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL)
+_WORD = re.compile(r"[^\W\d_]+")
 _MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -62,7 +65,7 @@ class Block:
     text: str
     linked: int  # characters in links
     furniture: bool
-    main: bool
+    main: tuple[int, ...]  # numbers of the article and main elements around it, the outermost first
 
 
 def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
@@ -76,15 +79,15 @@ def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, white space made single, character references decoded."""
     out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside furniture, inside main
+    open_tags: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, inside furniture, article and main elements around
     text: list[str] = []
-    linked, link = 0, 0
+    linked, link, mains = 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            furniture, main = open_tags[-1][1:] if open_tags else (False, False)
+            furniture, main = open_tags[-1][1:] if open_tags else (False, ())
             out.append(Block(joined, linked, furniture, main))
         text.clear()
         linked = 0
@@ -109,42 +112,56 @@ def blocks(page: str) -> list[Block]:
             if at is not None:
                 del open_tags[at:]
         elif not m["attributes"].endswith("/"):
-            furniture, main = open_tags[-1][1:] if open_tags else (False, False)
-            open_tags.append((tag, furniture or _is_furniture(tag, m["attributes"], main), main or tag in MAIN))
+            furniture, main = open_tags[-1][1:] if open_tags else (False, ())
+            furniture = furniture or _is_furniture(tag, m["attributes"], bool(main))
+            if tag in MAIN:
+                mains += 1
+                main = (*main, mains)
+            open_tags.append((tag, furniture, main))
     close()
     return out
 
 
-def first_pass(block: Block, has_main: bool) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell."""
-    if block.furniture or (has_main and not block.main):
+def first_pass(block: Block) -> bool | None:
+    """Whether a block is main text; None if its length and words do not tell."""
+    if block.furniture:
         return False
     length = len(block.text)
     if block.linked > LINKED * length:
         return None if block.main and length < SHORT else False
-    if block.main:
-        return True
     if length < SHORT:
-        return None if not block.linked else False
-    words = block.text.lower().split()
-    stopped = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+        return None if block.main or not block.linked else False
+    words = _WORD.findall(block.text.lower())
+    stopped = sum(w in STOP_WORDS for w in words) / max(1, len(words)) + MAIN_WEIGHT * bool(block.main)
     if stopped >= STOPPED or (stopped >= SOME_STOPPED and length >= LONG):
         return True
     return False if length >= LONG else None
 
 
 def main_text(page: str | None) -> str:
-    """The page's main text, its blocks joined by one space; empty for a null page or one without such text."""
+    """The page's main text, its blocks joined by one space; empty for a null page or one without such text.
+
+    An article in which no block is decided, such as a teaser, is left out. On a page
+    without any block of main text, as in a language whose stop words are not known,
+    the text of its articles counts.
+    """
     found = blocks(page or "")
-    has_main = any(b.main and not b.furniture for b in found)
-    labels = [first_pass(b, has_main) for b in found]
-    decided = [i for i, x in enumerate(labels) if x is not None]
+    labels = [first_pass(b) for b in found]
+    if True not in labels:
+        labels = [bool(b.main) and not b.furniture and b.linked <= LINKED * len(b.text) for b in found]
+    decided: dict[int, list[int]] = {}  # by element; 0 is the page outside all articles
+    for i, block in enumerate(found):
+        if labels[i] is not None and not block.furniture:
+            for element in block.main or (0,):
+                decided.setdefault(element, []).append(i)
     kept = []
     for i, block in enumerate(found):
         own = labels[i]
-        if own is None and decided:  # the nearest decided block; the earlier of two equally near ones
-            at = bisect_left(decided, i)
-            own = labels[min(decided[max(at - 1, 0):at + 1], key=lambda j: abs(i - j))]
+        if own is None:
+            near = decided.get(block.main[-1] if block.main else 0)
+            if near:  # the nearest decided block; the earlier of two equally near ones
+                at = bisect_left(near, i)
+                own = labels[min(near[max(at - 1, 0):at + 1], key=lambda j: abs(i - j))]
         if own:
             kept.append(block.text)
     return " ".join(kept)

@@ -220,3 +220,8 @@ def test_main_text_of_pages(spark):
     assert found[:4] == ["A & B First bold text. Second line.", "", "", prose + " Short."]
 
 
+def test_main_text_outside_of_article_elements():
+    prose = "It was the best of the days that they had in the house, and all of them were glad to be there with the others."
+    teasers = "<article><h3><a href=x>Ten tips</a></h3><p>Read on.</p></article>" * 3
+    junk = "<article><p>" + "buy now cheap pills " * 20 + "</p></article>"
+    assert main_text.main_text(f"<nav>Menu</nav><div><h1>Title</h1><p>{prose}</p><p>{prose}</p></div>{teasers}{junk}") == f"Title {prose} {prose}"
