@@ -37,6 +37,22 @@ def test_class_model_counts_and_beats_single_words(spark):
     assert class_model.score(docs.limit(0), words, model).count() == 0
 
 
+def test_words_outside_of_the_clustering_get_classes_by_their_neighbours(spark):
+    rng = random.Random(8)
+    # Two frequent words of each kind are clustered; rare ones, which all end alike, take turns in the same way.
+    kinds = [["the", "a"] * 100 + [f"t{i}x" for i in range(60)], ["dog", "cat"] * 100 + [f"n{i}x" for i in range(60)]]
+    texts = [" ".join(rng.choice(kinds[k % 2]) for k in range(40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = class_model.count_words(docs).cache()
+    found = []
+    for common in (10, 1_000):  # rare words joined, and held by every task
+        model = class_model.train(docs, words, clustered=4, common=common, classes=2)
+        new = spark.createDataFrame([(1, "t1x n2x t3x n4x t5x n6x"), (2, "t1x t3x t5x n2x n4x n6x"), (3, "the new1 a new2")], "doc_id long, text string")
+        found.append([r.score for r in class_model.score(new, words, model).orderBy("doc_id").collect()])
+    assert found[0] == pytest.approx(found[1])
+    assert found[0][0] > found[0][1] + 3
+
+
 def test_class_model_without_training_text(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     words = class_model.count_words(docs.limit(0))
