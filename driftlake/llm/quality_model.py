@@ -22,6 +22,8 @@ from driftlake.session import read_table
 #: Labelled texts that training uses at most, and the bytes that their features may take.
 SAMPLE_ROWS = 6_000
 SAMPLE_BYTES = 200_000_000
+#: Bytes of text whose features are worked out at once; a longer text is still taken whole.
+TEXT_BYTES = 1 << 20
 BUCKET_BITS = 17
 DIMENSIONS = 8
 GRAMS = (2, 4)
@@ -31,8 +33,8 @@ RATE = 0.5
 GOOD_FROM = 0.3
 
 
-def features(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Hashed features of texts: buckets of each kind of feature, and each text's bounds in them.
+def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed features of texts: for one kind of feature after the other, buckets and each text's bounds in them.
 
     Words give one feature each; character n-grams run over the lower-cased bytes
     with white space as one kind of sign.
@@ -40,14 +42,12 @@ def features(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
     words = split_words(texts, NON_SPACE)
     data, offsets = words.data, words.offsets
     shift = np.uint64(64 - BUCKET_BITS)
-    parts = [(words.hashes >> shift).astype(np.int32)]
-    bounds = [words.first]
+    yield (words.hashes >> shift).astype(np.int32), words.first
     # Word pairs count by their pattern alone: one bucket for a word said twice running, one for any other pair.
     again = np.zeros(len(words.hashes), np.int32)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
     again[words.first[:-1][words.counts > 0]] = 0
-    parts.append(again)
-    bounds.append(words.first)
+    yield again, words.first
     for n in GRAMS:
         code = np.zeros(max(0, len(data) - n + 1), np.uint64)
         for i in range(n):
@@ -57,17 +57,15 @@ def features(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
         for back in range(1, n):
             at = offsets[1:-1] - back
             inside[at[(at >= 0) & (at < len(code))]] = False
-        parts.append((mix(code[inside] + np.uint64(n << 40)) >> shift).astype(np.int32))
-        bounds.append(np.concatenate([[0], np.cumsum(lengths)]))
-    return parts, bounds
+        yield (mix(code[inside] + np.uint64(n << 40)) >> shift).astype(np.int32), np.concatenate([[0], np.cumsum(lengths)])
 
 
 def text_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct buckets of each text and their shares in it."""
-    parts, bounds = features(texts)
+    kinds = list(features(texts))
     out = []
     for i in range(len(texts)):
-        found, n = np.unique(np.concatenate([p[b[i]:b[i + 1]] for p, b in zip(parts, bounds)]), return_counts=True)
+        found, n = np.unique(np.concatenate([p[b[i]:b[i + 1]] for p, b in kinds]), return_counts=True)
         out.append((found, (n / max(1, n.sum())).astype(np.float32)))
     return out
 
@@ -75,14 +73,16 @@ def text_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Features of a repeatable random sample of the labelled texts (``text``, ``label``)."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=TEXT_BYTES):
             found = text_features(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["label"], batch["rank"], pa.array([a.tobytes() for a, _ in found], pa.binary()),
                  pa.array([b.tobytes() for _, b in found], pa.binary())], ["label", "rank", "buckets", "shares"])
 
     ranked = docs.where("label is not null").select(
-        F.col("label").cast("int").alias("label"), F.xxhash64("text", F.lit("sample")).alias("rank"), "text")
+        F.col("label").cast("int").alias("label"),
+        # By id, too: copies of one text must not enter all together.
+        F.xxhash64(*[c for c in docs.columns if c != "label"], F.lit("sample")).alias("rank"), "text")
     many = max(1, ranked.count())
     # The rank is uniform: this bound keeps about ``rows`` rows without sorting the texts.
     chosen = ranked.where(F.col("rank") < F.lit(int(2 ** 64 * min(1.0, rows / many)) - 2 ** 63 - 1))
@@ -140,10 +140,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, bias: float, good_from:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = held.value
-        for rows in pieces(batches, "text"):
-            parts, bounds = features(rows["text"])
-            total = sum(sum_runs(weights[p].astype(np.float64), b) for p, b in zip(parts, bounds))
-            n = sum(np.diff(b) for b in bounds)
+        for rows in pieces(batches, limit=TEXT_BYTES):
+            total, n = 0, 0
+            for buckets, bounds in features(rows["text"]):
+                total = total + sum_runs(weights[buckets].astype(np.float64), bounds)
+                n = n + np.diff(bounds)
             odds = total / np.maximum(n, 1) + bias
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(1 / (1 + np.exp(-odds)))], [*rows.schema.names, "score"])
 
