@@ -2,8 +2,9 @@
 
 A page is cut into blocks of text. The first pass decides blocks by the share of
 their text in links, by their length and by how many of their words are stop
-words; standing in an article or main element only adds to that share. The second
-pass gives undecided blocks the label of the nearest decided one in their element.
+words; standing in an article or main element adds to that share, and there few stop
+words, as in code or tables, leave a block undecided. The second pass gives undecided
+blocks the label of the nearest decided one in their element.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +40,13 @@ ad ads advert adverts advertisement advertising banner sponsor sponsored promo p
 nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead share sharing social related recommended
 newsletter subscribe signup login comment comments respond replies reply disqus discussion widget pagination
 """.split())
+#: First words of class names that only tell how an element is laid out, such as ``with-sidebar``.
+LAYOUT = frozenset("with has no without is hide show".split())
+#: Class names of content, and words that make a header part of it, such as ``entry-header``.
+CONTENT = frozenset("content main article post entry story body text page title".split())
 MAIN = frozenset(("article", "main"))
+#: Article and main elements nested deeper than this count as part of the one around them.
+DEPTH = 8
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr
 """.split())
@@ -53,8 +61,8 @@ SOME_STOPPED = 0.15
 MAIN_WEIGHT = 0.1
 
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL)
 _WORD = re.compile(r"[^\W\d_]+")
 _MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -68,18 +76,33 @@ class Block:
     main: tuple[int, ...]  # numbers of the article and main elements around it, the outermost first
 
 
+def _names_furniture(names: str) -> bool:
+    """Whether the class names, id or role of an element mark it as furniture."""
+    found = [name.replace("_", "-").split("-") for name in names.lower().split()]
+    if any(len(words) == 1 and words[0] in MARKS for words in found):
+        return True
+    if any(len(words) == 1 and words[0] in CONTENT for words in found):
+        return False
+    for first, *others in found:
+        marks = MARKS.intersection((first, *others))
+        if marks and first not in LAYOUT and not (marks == {"header"} and first in CONTENT):
+            return True
+    return False
+
+
 def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in FURNITURE or (tag == "header" and not in_main):
         return True
     if tag in MAIN or tag == "body" or tag == "html":
         return False
-    return any(not MARKS.isdisjoint(re.split(r"[\s_-]+", "".join(m).lower())) for m in _MARKED.findall(attributes))
+    return any(_names_furniture("".join(m)) for m in _MARKED.findall(attributes))
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, white space made single, character references decoded."""
     out: list[Block] = []
     open_tags: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, inside furniture, article and main elements around
+    still_open: Counter[str] = Counter()
     text: list[str] = []
     linked, link, mains = 0, 0, 0
 
@@ -108,16 +131,19 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID or tag == "p":
             continue
         if m["end"]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if at is not None:
-                del open_tags[at:]
+            while still_open[tag]:
+                last = open_tags.pop()[0]
+                still_open[last] -= 1
+                if last == tag:
+                    break
         elif not m["attributes"].endswith("/"):
             furniture, main = open_tags[-1][1:] if open_tags else (False, ())
             furniture = furniture or _is_furniture(tag, m["attributes"], bool(main))
-            if tag in MAIN:
+            if tag in MAIN and len(main) < DEPTH:
                 mains += 1
                 main = (*main, mains)
             open_tags.append((tag, furniture, main))
+            still_open[tag] += 1
     close()
     return out
 
@@ -135,7 +161,7 @@ def first_pass(block: Block) -> bool | None:
     stopped = sum(w in STOP_WORDS for w in words) / max(1, len(words)) + MAIN_WEIGHT * bool(block.main)
     if stopped >= STOPPED or (stopped >= SOME_STOPPED and length >= LONG):
         return True
-    return False if length >= LONG else None
+    return False if length >= LONG and not block.main else None
 
 
 def main_text(page: str | None) -> str:
@@ -143,12 +169,13 @@ def main_text(page: str | None) -> str:
 
     An article in which no block is decided, such as a teaser, is left out. On a page
     without any block of main text, as in a language whose stop words are not known,
-    the text of its articles counts.
+    the text of its articles counts, or all text if it has none.
     """
     found = blocks(page or "")
     labels = [first_pass(b) for b in found]
     if True not in labels:
-        labels = [bool(b.main) and not b.furniture and b.linked <= LINKED * len(b.text) for b in found]
+        articles = any(b.main and not b.furniture for b in found)
+        labels = [(bool(b.main) or not articles) and not b.furniture and b.linked <= LINKED * len(b.text) for b in found]
     decided: dict[int, list[int]] = {}  # by element; 0 is the page outside all articles
     for i, block in enumerate(found):
         if labels[i] is not None and not block.furniture:

@@ -225,3 +225,22 @@ def test_main_text_outside_of_article_elements():
     teasers = "<article><h3><a href=x>Ten tips</a></h3><p>Read on.</p></article>" * 3
     junk = "<article><p>" + "buy now cheap pills " * 20 + "</p></article>"
     assert main_text.main_text(f"<nav>Menu</nav><div><h1>Title</h1><p>{prose}</p><p>{prose}</p></div>{teasers}{junk}") == f"Title {prose} {prose}"
+
+
+def test_articles_keep_titles_code_tables_and_other_languages():
+    prose = "It was the best of the days that they had in the house, and all of them were glad to be there with the others."
+    code, table = "x = f(y) " * 40, "12.5 " * 60
+    page = (f'<article><div class="entry-header"><h1>The title</h1></div><p>{prose}</p><pre>{code}</pre>'
+            f'<table><tr><td>{table}</td></tr></table></article>')
+    assert main_text.main_text(page) == f"The title {prose} {code}{table}".strip()
+    assert main_text.main_text(f'<div class="content with-sidebar"><p>{prose}</p></div>') == prose
+    furniture = f'<div class="site-header">{prose}</div><div id="comments-area">{prose}</div><div class="ad">{prose}</div>'
+    assert main_text.main_text(f"{furniture}<main><p>{prose}</p></main>") == prose
+    russian = "Он пришёл домой и увидел, что всё было на месте. " * 8
+    assert main_text.main_text(f"<nav>Меню</nav><p>{russian}</p>") == russian.strip()
+
+
+@pytest.mark.parametrize("broken", ["<a ", "</", "<script ", '<a "', "<p class='", "<article>a", "<!--", "<div>"])
+def test_long_malformed_pages_end(broken):
+    # With time that grows with the square of the length, each of these pages would take hours.
+    assert isinstance(main_text.main_text(broken * 300_000 + "</x>" * 300_000), str)
