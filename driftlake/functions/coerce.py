@@ -11,8 +11,8 @@ Rules:
 * ``decimal(p,s)`` and ``int``: a number or numeric text (white space
   trimmed), rounded half away from zero to the type's scale; anything else is
   bad, and so is a value out of the type's range.
-* ``timestamp_ntz``: ISO-8601 text; an offset converts to UTC, none means UTC
-  already. The session must use the UTC time zone (``session.configure``).
+* ``timestamp_ntz``: ISO-8601 text with a date; an offset converts to UTC, none
+  means UTC already. The session must use the UTC time zone (``session.configure``).
 """
 
 from __future__ import annotations
@@ -36,14 +36,18 @@ def _numeric_text(v: Column, target: str) -> Column:
     return F.regexp_replace(_text(v), _TRIM, "").try_cast(target)
 
 
-def coerce(v: Column, spark_type: str) -> tuple[Column, Column]:
-    """Typed value and bad-value flag of variant ``v`` for ``spark_type``."""
+def coerce(v: Column, spark_type: str, as_sent: Column | None = None) -> tuple[Column, Column]:
+    """Typed value and bad-value flag of variant ``v`` for ``spark_type``.
+
+    ``as_sent`` gives the spelling of a number, which ``v`` no longer has.
+    """
     kind = json_kind(v)
     present = kind.isNotNull() & (kind != "null")
     t = spark_type.strip().lower()
     if t == "string":
         value = (F.when(kind == "string", _text(v))
-                 .when(kind.isin("number", "boolean"), F.to_json(v)))
+                 .when(kind == "number", F.to_json(v) if as_sent is None else F.coalesce(as_sent, F.to_json(v)))
+                 .when(kind == "boolean", F.to_json(v)))
         ok = kind.isin("string", "number", "boolean")
     elif _DECIMAL.fullmatch(t) or t in ("int", "integer", "bigint", "long"):
         # Integers round through decimal(38,0): a plain cast would truncate.
@@ -54,7 +58,9 @@ def coerce(v: Column, spark_type: str) -> tuple[Column, Column]:
         value = num.try_cast(target)
         ok = value.isNotNull()
     elif t in ("timestamp_ntz", "timestamp"):
-        instant = F.when(kind == "string", F.regexp_replace(_text(v), _TRIM, "").try_cast("timestamp"))
+        # A time alone would become one of today.
+        text = F.regexp_replace(F.when(kind == "string", _text(v)), _TRIM, "")
+        instant = F.when(text.rlike(r"^[+-]?\d{4}"), text).try_cast("timestamp")
         value = instant.cast("timestamp_ntz") if t == "timestamp_ntz" else instant
         ok = value.isNotNull()
     elif t == "boolean":

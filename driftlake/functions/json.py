@@ -18,6 +18,10 @@ BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 # Sentinel text a bare NaN becomes when NaN positions must be found.
 NAN_MARK = "~bare-NaN~"
 
+# A number outside string literals, and the sign that text made of a number starts with.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+NUMBER_MARK = "#"
+
 
 def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -59,6 +63,16 @@ def field(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
+def number_text(text: str, name: str) -> Column:
+    """The number in top-level field ``name`` of a JSON object, spelled as in the object's text.
+
+    Parsed numbers lose their spelling, so column ``text`` is parsed again with its numbers in quotes.
+    """
+    quoted = f"""regexp_replace(`{text}`, {_sql_str(BARE_NUMBER)}, '$1"{NUMBER_MARK}$2"')"""
+    found = F.try_variant_get(field(F.expr(object_sql(quoted, var="_q")), name), "$", "string")
+    return F.substring(found, len(NUMBER_MARK) + 1, 2 ** 31 - 1)
+
+
 def sorted_names(fields: Column) -> Column:
     """Top-level field names sorted by code point."""
     return F.array_sort(F.map_keys(fields))

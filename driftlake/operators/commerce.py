@@ -16,24 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftlake.operators.repair import decimal_value, flag_value, text_value, wall_time_value, with_rescued
+from driftlake.operators.repair import decimal_value, read_flag, text_value, wall_time_value, with_rescued
 
 MONEY = "decimal(38,6)"
 UNASSIGNED = "unassigned"
 
 
+def _own_column(df: DataFrame, name: str) -> list[Column]:
+    """The column that a rescued field has been given, if any."""
+    return [F.col(name)] if name in df.columns else []
+
+
 def repaired_items(items: DataFrame) -> DataFrame:
     """Items with ``repaired_price`` (price, else the rescued ``item_price``) and
-    ``is_burst`` (the rescued ``burst_flag``, false when absent)."""
+    ``is_burst`` (the rescued ``burst_flag``, false when absent). A column of a
+    field's name, as a migration makes it, comes before the rescued value."""
     looked_up = with_rescued(items, {"_item_price": "item_price", "_burst_flag": "burst_flag"})
     return looked_up.select(
-        *items.columns, F.coalesce(F.col("price"), decimal_value(F.col("_item_price"))).alias("repaired_price"),
-        flag_value(F.col("_burst_flag")).alias("is_burst"))
+        *items.columns,
+        F.coalesce(F.col("price"), *_own_column(items, "item_price"), decimal_value(F.col("_item_price"))).alias("repaired_price"),
+        F.coalesce(*_own_column(items, "burst_flag"), read_flag(F.col("_burst_flag")), F.lit(False)).alias("is_burst"))
 
 
 def item_rollup(items: DataFrame) -> DataFrame:
     """Per order: items, sum of repaired price, sum of freight, any burst flag."""
-    repaired = repaired_items(items.select("order_id", "price", "freight_value", "_rescued_data")).select(
+    own = _own_column(items, "item_price") + _own_column(items, "burst_flag")
+    repaired = repaired_items(items.select("order_id", "price", "freight_value", "_rescued_data", *own)).select(
         "order_id", F.col("repaired_price").alias("_price"), "freight_value", F.col("is_burst").alias("_burst"))
     return repaired.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
@@ -67,9 +75,9 @@ def repaired_orders(orders: DataFrame) -> DataFrame:
     wall time, else ``emitted_at``) and ``loyalty_tier`` (rescued, as text)."""
     looked_up = with_rescued(orders, {"_original": "original_timestamp", "_tier": "loyalty_tier"})
     return looked_up.select(
-        *orders.columns,
-        F.coalesce(wall_time_value(F.col("_original")), F.col("emitted_at")).alias("event_timestamp"),
-        text_value(F.col("_tier")).alias("loyalty_tier"))
+        *[c for c in orders.columns if c not in ("original_timestamp", "loyalty_tier")],
+        F.coalesce(*_own_column(orders, "original_timestamp"), wall_time_value(F.col("_original")), F.col("emitted_at")).alias("event_timestamp"),
+        F.coalesce(*_own_column(orders, "loyalty_tier"), text_value(F.col("_tier"))).alias("loyalty_tier"))
 
 
 SILVER_COLUMNS = ["order_id", "customer_state", "customer_city", "order_status", "item_count",
@@ -82,7 +90,8 @@ def cleaned_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     """One repaired row per bronze order (the silver layer)."""
     # Repairs read _rescued_data before the joins, so it never travels through them.
     base = repaired_orders(orders.select("order_id", "customer_id", "order_status", "emitted_at",
-                                         "schema_version", "_ingested_at", "_rescued_data")).drop(
+                                         "schema_version", "_ingested_at", "_rescued_data",
+                                         *_own_column(orders, "original_timestamp"), *_own_column(orders, "loyalty_tier"))).drop(
         "_rescued_data", "emitted_at")
     joined = enrich_with_customer(attach_child_rollups(base, items, payments), customers)
     zero = F.lit(0).cast(MONEY)

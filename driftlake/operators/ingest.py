@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec
 from driftlake.functions.coerce import coerce
-from driftlake.functions.json import field
+from driftlake.functions.json import field, number_text
 from driftlake.sources.landed import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)
@@ -37,7 +37,8 @@ def _any(flags):
 def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
     """The struct ``row`` of typed contract columns, ``_rescued_data``,
     ``record_key`` and ``status`` for the records of one entity (other entities'
-    rows are dropped). A record that did not parse is ``malformed_json``."""
+    rows are dropped). A record that did not parse is ``malformed_json``. Numbers
+    keep their spelling in text columns where the records carry their ``text``."""
     n = len(spec.columns)
     fields = F.col("fields")
     known = F.array(*[F.lit(c) for c in spec.column_names])
@@ -49,7 +50,8 @@ def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
                       rescued.alias("_rescued_data")))
     typed, bad = [], []
     for i, c in enumerate(spec.columns):
-        value, is_bad = coerce(F.col(f"_v{i}"), c.spark_type)
+        as_sent = number_text("text", c.name) if c.spark_type == "string" and "text" in records.columns else None
+        value, is_bad = coerce(F.col(f"_v{i}"), c.spark_type, as_sent)
         typed.append(value.alias(f"_t{i}"))
         bad.append(is_bad.alias(f"_bad{i}"))
     out = staged.select(*records.columns, "_rescued_data", *typed, *bad)

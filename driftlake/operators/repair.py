@@ -49,13 +49,17 @@ def decimal_value(v: Column, spark_type: str = "decimal(20,6)", strict: bool = F
     return value
 
 
-def flag_value(v: Column) -> Column:
-    """JSON true or text 'true' (any case, trimmed) is true; anything else false."""
+def read_flag(v: Column) -> Column:
+    """A JSON boolean, or 'true' or 'false' as text (any case, trimmed); else NULL."""
     kind = json_kind(v)
     text = F.lower(F.regexp_replace(F.try_variant_get(v, "$", "string"), _TRIM, ""))
-    flag = (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-            .when(kind == "string", text == "true"))
-    return F.coalesce(flag, F.lit(False))
+    return (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
+            .when((kind == "string") & text.isin("true", "false"), text == "true"))
+
+
+def flag_value(v: Column) -> Column:
+    """As ``read_flag``, with anything unreadable false."""
+    return F.coalesce(read_flag(v), F.lit(False))
 
 
 def wall_time_value(v: Column) -> Column:

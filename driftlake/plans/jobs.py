@@ -2,9 +2,9 @@
 
 Every output is a Parquet table partitioned by ``_batch_id``. Batch ``N``
 reads only partitions below ``N`` (the registry to continue versions from,
-and bronze keys already loaded) and overwrites only its own partitions, so a
-repeated batch writes the same rows again instead of adding them. This
-assumes one writer per output root.
+and bronze keys already loaded) and writes only its own. Once all tables are
+written, it is committed (``plans.store``) and readers see it. A batch that broke
+off is written anew when repeated; a committed one is left as it is.
 
 A batch runs in two passes over its landings. The first parses them once and
 stages every record (``staging``); the second conforms and versions each staged
@@ -30,82 +30,20 @@ from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, load_contracts
 from driftlake.operators import drift, ingest
+from driftlake.plans.store import TABLES, LakeStore
 from driftlake.sources.landed import event_records
 
-ACCOUNTING_SCHEMA = "entity string, records bigint, loaded bigint, duplicates bigint, rejected bigint"
-
 
 def utc_now() -> dt.datetime:
     """The current time as UTC wall time."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-class LakeStore:
-    """Locations of the tables under one output root."""
-
-    def __init__(self, spark: SparkSession, root: str, on_write=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.on_write = on_write
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def bronze_path(self, entity: str) -> str:
-        return f"{self.root}/bronze/{entity}"
-
-    def batches(self, path: str) -> list[int]:
-        """Ids of the batches stored in a table, from the names of its partitions."""
-        jvm = self.spark.sparkContext._jvm
-        partitions = jvm.org.apache.hadoop.fs.Path(path + "/_batch_id=*")
-        fs = partitions.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [int(p.getPath().getName().partition("=")[2]) for p in fs.globStatus(partitions) or []]
-
-    def read(self, path: str, before: int | None = None, among: list[int] | None = None) -> DataFrame | None:
-        """Rows of a batch-partitioned table, optionally only batches below
-        ``before`` or among ``among``; None when it holds no such batch. Only the
-        partitions among ``among`` are listed."""
-        stored = self.batches(path)
-        wanted = [b for b in stored if (before is None or b < before) and (among is None or b in among)]
-        if not wanted:
-            return None
-        if among is not None:
-            return self.spark.read.option("basePath", path).parquet(*[f"{path}/_batch_id={b}" for b in wanted])
-        df = self.spark.read.parquet(path)
-        return df if before is None else df.filter(F.col("_batch_id") < before)
-
-    def write(self, df: DataFrame, path: str) -> None:
-        """Overwrite the batch partitions present in ``df`` (column _batch_id).
-
-        Rows are gathered by batch first, so that a batch has few files; adaptive
-        execution divides a large batch among several tasks.
-        """
-        (df.hint("rebalance", "_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch_id").parquet(path))
-        if self.on_write is not None:
-            self.on_write(path)
-
-    def registry_before(self, batch_id: int) -> DataFrame | None:
-        """Per entity, the registry row of its latest batch below ``batch_id``."""
-        reg = self.read(self.path("registry"), before=batch_id)
-        if reg is None:
-            return None
-        latest = reg.groupBy("entity").agg(F.max("_batch_id").alias("_batch_id"))
-        return reg.join(latest, ["entity", "_batch_id"]).drop("_batch_id")
-
-    def bronze(self, entity: str, before: int | None = None) -> DataFrame | None:
-        df = self.read(self.bronze_path(entity), before=before)
-        return None if df is None else df.drop("_batch_id")
-
-
 def stage_records(landed: DataFrame) -> DataFrame:
-    """Records of the landings with their payload as a variant object; the
-    landing's text is kept only where the record did not parse."""
-    recs = event_records(landed.select("file_name", "landed_at", "body", "_batch_id"), keep_body=True,
-                         carry=("_batch_id",))
+    """Records of the landings with their payload as a variant object and their own text."""
+    recs = event_records(landed.select("file_name", "landed_at", "body", "_batch_id"), keep_text=True, carry=("_batch_id",))
     return recs.select("file_name", "landed_at", "line_no", "entity", "parse_ok",
-                       F.to_variant_object("fields").alias("payload"),
-                       F.when(~F.col("parse_ok"), F.col("body")).alias("body"), "_batch_id")
+                       F.to_variant_object("fields").alias("payload"), "text", "_batch_id")
 
 
 def _registry_rows(hist: DataFrame, prior: DataFrame | None) -> DataFrame:
@@ -138,8 +76,8 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     batch id (ids must grow with landing time); without it every landing
     belongs to batch ``batch_id``. All batches are processed in one pass and
     give the tables that ingesting them one after another would give. ``clock``
-    is the ingest time to stamp, by default the current one. Returns the batch
-    ids written. ``on_write(path)`` runs after each table write
+    is the ingest time to stamp, by default the current one. Returns the ids of
+    the batches written, without those committed before. ``on_write(path)`` runs after each table write
     (used to inject failures).
     """
     spark = landed.sparkSession
@@ -153,6 +91,10 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
         landed = landed.withColumn("_batch_id", batch_of.cast("bigint"))
         # The run's batch ids: one per batch, a short list.
         batch_ids = [r[0] for r in landed.select("_batch_id").distinct().orderBy("_batch_id").collect()]
+    done = {c["_batch_id"] for c in store.commits()}
+    if done.intersection(batch_ids):
+        batch_ids = [b for b in batch_ids if b not in done]
+        landed = landed.where(F.col("_batch_id").isin(batch_ids))
     if not batch_ids:
         return []
     first = batch_ids[0]
@@ -160,12 +102,13 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     store.write(stage_records(landed), store.path("staging"))
     staged = store.read(store.path("staging"), among=batch_ids)
     if staged is None:  # the landings held ignored names alone
+        store.commit(batch_ids)
         return batch_ids
     staged = staged.withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
         "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
 
     prior = store.registry_before(first)
-    stored = {e: store.bronze(e, before=first) for e in specs}
+    stored = {e: store.read(store.bronze_path(e), before=first) for e in specs}
     stored = {e: df for e, df in stored.items() if df is not None}
     known = drift.with_shape(staged.filter(F.col("parse_ok") & F.col("entity").isin(known_names)))
     clock = clock or utc_now()
@@ -173,7 +116,7 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     for e, spec in specs.items():
         rows = ingest.conform(known, spec).select(
             *ingest.RECORD_ID, "_batch_id", "field_names", "columns", "fingerprint", "record_key", "status", "row",
-            "_rescued_data", F.when(F.col("status") != "ok", F.to_json("payload")).alias("body"))
+            "_rescued_data", F.when(F.col("status") != "ok", F.col("text")).alias("body"))
         conformed[e] = drift.assign_versions(rows, prior, slices, known.select("entity", "landed_at"))
 
     def every(columns: list) -> DataFrame:
@@ -206,8 +149,8 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     unknown = ~F.col("entity").isin(known_names)
     early = staged.filter(unknown | ~F.col("parse_ok")).select(
         *ingest.RECORD_ID, F.when(unknown, "unknown_entity").otherwise("malformed_json").alias("reason"),
-        F.coalesce("body", F.to_json("payload")).alias("body"), "_batch_id")
-    late = every([*ingest.RECORD_ID, F.col("status").alias("reason"), "body", "_batch_id"]).filter("reason != 'ok'")
+        F.col("text").alias("body"), F.lit(None).cast("int").alias("version"), "_batch_id")
+    late = every([*ingest.RECORD_ID, F.col("status").alias("reason"), "body", "version", "_batch_id"]).filter("reason != 'ok'")
     if hist is not None:
         store.write(_registry_rows(hist, prior), store.path("registry"))
     store.write(early.unionByName(late), store.path("quarantine"))
@@ -224,6 +167,7 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
                          (F.col("records") - F.col("loaded") - F.col("rejected")).alias("duplicates"),
                          "rejected", "_batch_id")
     store.write(acct, store.path("accounting"))
+    store.commit(batch_ids)
     return batch_ids
 
 
@@ -237,8 +181,10 @@ def ingest_batch(landed: DataFrame, contracts, root: str, batch_id: int = 0,
 def _accounting_rows(spark: SparkSession, root: str, among: list[int] | None = None) -> DataFrame:
     # Batches that held ignored names alone leave no rows.
     store = LakeStore(spark, root)
+    if among is None:
+        return store.table("accounting")
     rows = store.read(store.path("accounting"), among=among)
-    return spark.createDataFrame([], ACCOUNTING_SCHEMA) if rows is None else rows.drop("_batch_id")
+    return spark.createDataFrame([], TABLES["accounting"]) if rows is None else rows.drop("_batch_id")
 
 
 def accounting(root: str, spark: SparkSession) -> DataFrame:
@@ -247,10 +193,10 @@ def accounting(root: str, spark: SparkSession) -> DataFrame:
                                         for c in ("records", "loaded", "duplicates", "rejected")])
 
 
-def stored_tables(spark: SparkSession, root: str, specs: dict[str, EntitySpec]) -> dict[str, DataFrame]:
-    """All stored bronze tables under ``root``, keyed by entity."""
+def stored_tables(spark: SparkSession, root: str, specs: dict[str, EntitySpec], as_of: int | None = None) -> dict[str, DataFrame]:
+    """All bronze tables under ``root``, keyed by entity, optionally as they stood after batch ``as_of``."""
     store = LakeStore(spark, root)
-    return {e: store.bronze(e) for e in specs}
+    return {e: store.bronze(e, spec, as_of) for e, spec in specs.items()}
 
 
 def day_batch(ts):

@@ -1,9 +1,11 @@
 -- Layer views over the bronze tables, recomputed on every read.
 -- Children are rolled up per order before joining, so orders never fan out.
+-- {item_price}, {burst_flag}, {original_timestamp} and {loyalty_tier} stand for the columns of that
+-- name once rescued fields have been given columns, and for NULL before.
 
 CREATE OR REPLACE VIEW silver.cleaned_orders AS
 WITH items AS (
-  SELECT order_id, price, freight_value,
+  SELECT order_id, coalesce(price, {item_price}) AS price, freight_value, {burst_flag} AS burst,
          try_element_at(try_cast(_rescued_data AS map<string, variant>), 'item_price') AS ip,
          try_element_at(try_cast(_rescued_data AS map<string, variant>), 'burst_flag') AS bf
   FROM bronze.items
@@ -17,7 +19,7 @@ item_rollup AS (
              WHEN substr(to_json(ip), 1, 1) RLIKE '[-0-9]'
                THEN try_variant_get(ip, '$', 'decimal(20,6)') END)) AS decimal(38,6)) AS total_value,
          CAST(sum(freight_value) AS decimal(38,6)) AS freight_value,
-         bool_or(coalesce(CASE
+         bool_or(coalesce(burst, CASE
              WHEN substr(to_json(bf), 1, 1) IN ('t', 'f') THEN try_variant_get(bf, '$', 'boolean')
              WHEN substr(to_json(bf), 1, 1) = '"'
                THEN lower(regexp_replace(try_variant_get(bf, '$', 'string'), '^\\s+|\\s+$', '')) = 'true'
@@ -32,6 +34,7 @@ payment_rollup AS (
 ),
 orders AS (
   SELECT order_id, customer_id, order_status, emitted_at, schema_version, _ingested_at,
+         {original_timestamp} AS original, {loyalty_tier} AS tier,
          try_element_at(try_cast(_rescued_data AS map<string, variant>), 'original_timestamp') AS ot,
          try_element_at(try_cast(_rescued_data AS map<string, variant>), 'loyalty_tier') AS lt
   FROM bronze.orders
@@ -41,12 +44,16 @@ SELECT o.order_id, c.customer_state, c.customer_city, o.order_status,
        coalesce(i.total_value, CAST(0 AS decimal(38,6))) AS total_value,
        coalesce(i.freight_value, CAST(0 AS decimal(38,6))) AS freight_value,
        p.payment_type, p.payment_installments,
-       coalesce(CASE WHEN substr(to_json(o.ot), 1, 1) = '"'
+       coalesce(o.original,
+                -- A date alone is no time.
+                CASE WHEN substr(to_json(o.ot), 1, 1) = '"'
+                          AND regexp_replace(try_variant_get(o.ot, '$', 'string'), '^\\s+|\\s+$', '') RLIKE '^[^T ]+[T ]\\d'
                      THEN try_cast(regexp_replace(try_variant_get(o.ot, '$', 'string'), '^\\s+|\\s+$', '')
                                    AS timestamp_ntz) END,
                 o.emitted_at) AS event_timestamp,
-       CASE WHEN substr(to_json(o.lt), 1, 1) = '"' THEN try_variant_get(o.lt, '$', 'string')
-            WHEN substr(to_json(o.lt), 1, 1) RLIKE '[-0-9tf]' THEN to_json(o.lt) END AS loyalty_tier,
+       coalesce(o.tier,
+                CASE WHEN substr(to_json(o.lt), 1, 1) = '"' THEN try_variant_get(o.lt, '$', 'string')
+                     WHEN substr(to_json(o.lt), 1, 1) RLIKE '[-0-9tf]' THEN to_json(o.lt) END) AS loyalty_tier,
        coalesce(i.is_burst_event, false) AS is_burst_event,
        o.schema_version, o._ingested_at
 FROM orders o

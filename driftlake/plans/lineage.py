@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftlake.operators import drift, lineage
 from driftlake.plans.common import ingest_run, tables
 from driftlake.plans.run import DEFAULT_CLOCK
+from driftlake.session import shared_dir
 
 
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,15 +51,22 @@ def impact_map(spark: SparkSession, folder: str, now=DEFAULT_CLOCK,
     """
     scripts, catalog = tables(spark, folder, "view_scripts", "catalog_columns")
     run = ingest_run(spark, folder)
-    state = registry_state if registry_state is not None else run.registry_state
+    return warehouse_map(scripts, catalog, run.entities, registry_state if registry_state is not None else run.registry_state, now)
+
+
+def warehouse_map(scripts: DataFrame, catalog: DataFrame, entities: DataFrame, registry: DataFrame, now) -> dict[str, DataFrame]:
+    """Node and edge statuses and the summary, from view definitions, the column catalog and the registry."""
+    # One row per entity, which every part reads.
+    shared_dir(registry.sparkSession)
+    state = registry.checkpoint()
     drifted = drift.drifted_tables(state)
     seeds = drifted.select(F.col("table_name").alias("node"))
     edges = lineage.view_edges(scripts)
     affected = lineage.blast_radius(edges, seeds)
     carrying = lineage.drift_edges(edges, seeds, affected)
     catalog_tables = lineage.column_catalog(catalog)
-    nodes = lineage.node_status(catalog_tables, run.entities, drifted, affected)
-    edge_table = lineage.edge_status(run.entities, drifted, edges, carrying)
+    nodes = lineage.node_status(catalog_tables, entities, drifted, affected)
+    edge_table = lineage.edge_status(entities, drifted, edges, carrying)
     last = drift.last_schema_change(state, now)
     summary = catalog_tables.agg(F.count(F.lit(1)).alias("tables"),
                                  F.coalesce(F.sum("column_count"), F.lit(0)).cast("bigint").alias("columns"))

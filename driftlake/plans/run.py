@@ -50,7 +50,7 @@ class IngestRun:
     @cached_property
     def records(self) -> DataFrame:
         """Every record of every .json landing (json_event_source)."""
-        return event_records(self.landed)
+        return event_records(self.landed, keep_text=True)
 
     @cached_property
     def known(self) -> DataFrame:

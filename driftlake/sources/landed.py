@@ -48,7 +48,7 @@ def entity_prefix(file_name):
     return F.substring_index(file_name, "_", 1)
 
 
-def _explode(landed: DataFrame, nan: str, extra: list[str]) -> DataFrame:
+def _explode(landed: DataFrame, nan: str, extra: list[str], text: bool = False) -> DataFrame:
     # A body without a line break is one candidate object: parse it directly.
     # Other bodies are split into trimmed non-blank lines; staged projections
     # keep each parse evaluated once per line.
@@ -58,27 +58,34 @@ def _explode(landed: DataFrame, nan: str, extra: list[str]) -> DataFrame:
     pick = (f"case when _lines is null then array({object_sql('body', nan, '_c')}) "
             f"else element_at(transform(array(_objs), o -> case when size(o) > 0 and "
             f"forall(o, p -> p is not null) then o else array({object_sql('body', nan, '_b')}) end), 1) end")
-    through = [c for c in extra if c != "body"]
+    own_text = ("case when size(_objs) > 0 and forall(_objs, p -> p is not null) then _lines else array(body) end")
+    records = {"_records": F.expr(pick)} | ({"_texts": F.expr(own_text)} if text else {})
     staged = (landed.filter(F.col("file_name").endswith(".json"))
-              .select("file_name", "landed_at", "body", *through, F.expr(lines).alias("_lines"))
-              .select("file_name", "landed_at", "body", *through, "_lines", F.expr(per_line).alias("_objs"))
-              .select("file_name", "landed_at", *extra, F.expr(pick).alias("_records")))
-    return (staged.select("file_name", "landed_at", *extra,
-                          F.posexplode("_records").alias("pos", "fields"))
+              .select("file_name", "landed_at", "body", *extra, F.expr(lines).alias("_lines"))
+              .select("file_name", "landed_at", "body", *extra, "_lines", F.expr(per_line).alias("_objs"))
+              .select("file_name", "landed_at", *extra, *[v.alias(k) for k, v in records.items()]))
+    if text:
+        staged = staged.select("file_name", "landed_at", *extra, F.posexplode(F.arrays_zip("_records", "_texts")).alias("pos", "_r")
+                               ).withColumns({"fields": F.col("_r._records"), "text": F.col("_r._texts")})
+        extra = [*extra, "text"]
+    else:
+        staged = staged.select("file_name", "landed_at", *extra, F.posexplode("_records").alias("pos", "fields"))
+    return (staged
             .select("file_name", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"),
                     entity_prefix(F.col("file_name")).alias("entity"),
                     F.col("fields").isNotNull().alias("parse_ok"), "fields", *extra))
 
 
-def event_records(landed: DataFrame, keep_body: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def event_records(landed: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per JSON event of every ``.json`` landing.
 
     Columns: file_name, landed_at, line_no, entity, parse_ok, fields
     (``map<string, variant>``, NULL when parse_ok is false), field_names
     (sorted, comma-joined; NULL when parse_ok is false) and, with
-    ``keep_body``, the landing's body; ``carry`` names landing columns to keep.
+    ``keep_text``, the record's own ``text``: its line, or else the whole body;
+    ``carry`` names landing columns to keep.
     """
-    out = _explode(landed, "null", (["body"] if keep_body else []) + list(carry))
+    out = _explode(landed, "null", list(carry), keep_text)
     return out.withColumn("field_names", names_text(sorted_names(F.col("fields"))))
 
 
