@@ -1,8 +1,8 @@
 """Coercion of JSON values to contract column types.
 
-Each coercion returns ``(value, bad)``: the typed value, NULL for an absent,
-null or NaN field, and a flag that is true when a present value cannot be
-converted. Casts use ``try_`` forms, so a bad value never fails a job.
+A coerced value is NULL for an absent, null or NaN field, and for one that cannot be
+converted, which ``is_bad`` tells apart. Casts use ``try_`` forms, so a bad value
+never fails a job.
 
 Rules:
 
@@ -36,39 +36,37 @@ def _numeric_text(v: Column, target: str) -> Column:
     return F.regexp_replace(_text(v), _TRIM, "").try_cast(target)
 
 
-def coerce(v: Column, spark_type: str, as_sent: Column | None = None) -> tuple[Column, Column]:
-    """Typed value and bad-value flag of variant ``v`` for ``spark_type``.
+def coerce(v: Column, spark_type: str, kind: Column | None = None, as_sent: Column | None = None) -> Column:
+    """Variant ``v`` as a value of ``spark_type``.
 
+    ``kind`` is its ``json_kind``, best a column of its own, so that it is worked out once.
     ``as_sent`` gives the spelling of a number, which ``v`` no longer has.
     """
-    kind = json_kind(v)
-    present = kind.isNotNull() & (kind != "null")
+    kind = json_kind(v) if kind is None else kind
     t = spark_type.strip().lower()
     if t == "string":
-        value = (F.when(kind == "string", _text(v))
-                 .when(kind == "number", F.to_json(v) if as_sent is None else F.coalesce(as_sent, F.to_json(v)))
-                 .when(kind == "boolean", F.to_json(v)))
-        ok = kind.isin("string", "number", "boolean")
-    elif _DECIMAL.fullmatch(t) or t in ("int", "integer", "bigint", "long"):
+        return (F.when(kind == "string", _text(v))
+                .when(kind == "number", F.to_json(v) if as_sent is None else F.coalesce(as_sent, F.to_json(v)))
+                .when(kind == "boolean", F.to_json(v)))
+    if _DECIMAL.fullmatch(t) or t in ("int", "integer", "bigint", "long"):
         # Integers round through decimal(38,0): a plain cast would truncate.
         via = t if _DECIMAL.fullmatch(t) else "decimal(38,0)"
         target = t if _DECIMAL.fullmatch(t) else ("int" if t in ("int", "integer") else "bigint")
         num = (F.when(kind == "number", F.try_variant_get(v, "$", via))
                .when(kind == "string", _numeric_text(v, via)))
-        value = num.try_cast(target)
-        ok = value.isNotNull()
-    elif t in ("timestamp_ntz", "timestamp"):
+        return num.try_cast(target)
+    if t in ("timestamp_ntz", "timestamp"):
         # A time alone would become one of today.
         text = F.regexp_replace(F.when(kind == "string", _text(v)), _TRIM, "")
         instant = F.when(text.rlike(r"^[+-]?\d{4}"), text).try_cast("timestamp")
-        value = instant.cast("timestamp_ntz") if t == "timestamp_ntz" else instant
-        ok = value.isNotNull()
-    elif t == "boolean":
+        return instant.cast("timestamp_ntz") if t == "timestamp_ntz" else instant
+    if t == "boolean":
         txt = F.lower(F.regexp_replace(_text(v), _TRIM, ""))
-        value = (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-                 .when(kind == "string", F.when(txt == "true", True).when(txt == "false", False)))
-        ok = value.isNotNull()
-    else:
-        raise ValueError(f"unsupported contract type {spark_type!r}")
-    bad = present & ~F.coalesce(ok, F.lit(False))
-    return F.when(present, value), bad
+        return (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
+                .when(kind == "string", F.when(txt == "true", True).when(txt == "false", False)))
+    raise ValueError(f"unsupported contract type {spark_type!r}")
+
+
+def is_bad(kind: Column, value: Column) -> Column:
+    """Whether a field that is present could not be converted."""
+    return F.coalesce(kind != "null", F.lit(False)) & value.isNull()

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec
-from driftlake.functions.coerce import coerce
-from driftlake.functions.json import field, number_text
+from driftlake.functions.coerce import coerce, is_bad
+from driftlake.functions.json import field, json_kind, number_text
 from driftlake.sources.landed import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)
@@ -43,23 +43,22 @@ def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
     fields = F.col("fields")
     known = F.array(*[F.lit(c) for c in spec.column_names])
     rescued = F.to_variant_object(F.map_filter(fields, lambda k, v: ~F.array_contains(known, k)))
-    # Staged projections (value, then typed value and flag) keep each
-    # generated method small enough to compile.
+    # Staged projections (value, its kind, then the typed value) work each out once and
+    # keep generated methods small enough to compile.
     staged = (records.filter(F.col("entity") == spec.name)
               .select("*", *[field(fields, c.name).alias(f"_v{i}") for i, c in enumerate(spec.columns)],
-                      rescued.alias("_rescued_data")))
-    typed, bad = [], []
+                      rescued.alias("_rescued_data"))
+              .select("*", *[json_kind(F.col(f"_v{i}")).alias(f"_k{i}") for i in range(n)]))
+    typed = []
     for i, c in enumerate(spec.columns):
         as_sent = number_text("text", c.name) if c.spark_type == "string" and "text" in records.columns else None
-        value, is_bad = coerce(F.col(f"_v{i}"), c.spark_type, as_sent)
-        typed.append(value.alias(f"_t{i}"))
-        bad.append(is_bad.alias(f"_bad{i}"))
-    out = staged.select(*records.columns, "_rescued_data", *typed, *bad)
+        typed.append(coerce(F.col(f"_v{i}"), c.spark_type, F.col(f"_k{i}"), as_sent).alias(f"_t{i}"))
+    out = staged.select(*records.columns, "_rescued_data", *typed, *[f"_k{i}" for i in range(n)])
     too_long = [F.coalesce(F.char_length(f"_t{i}") > F.lit(c.max_length), F.lit(False))
                 for i, c in enumerate(spec.columns) if c.max_length is not None]
     key = F.col(f"_t{spec.column_names.index(spec.key)}")
     status = (F.when(~F.col("parse_ok"), "malformed_json").when(key.isNull(), "null_key")
-              .when(_any([F.col(f"_bad{i}") for i in range(n)]), "bad_type")
+              .when(_any([is_bad(F.col(f"_k{i}"), F.col(f"_t{i}")) for i in range(n)]), "bad_type")
               .when(_any(too_long), "too_long").otherwise("ok"))
     row = F.struct(*[F.col(f"_t{i}").alias(c.name) for i, c in enumerate(spec.columns)])
     return out.select(*records.columns, "_rescued_data", row.alias("row"),

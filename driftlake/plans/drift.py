@@ -138,7 +138,7 @@ def approx_landing_latency_quantiles(spark: SparkSession, folder: str) -> DataFr
     from driftlake.functions.coerce import coerce
     from driftlake.functions.json import field
     run = ingest_run(spark, folder)
-    emitted, _ = coerce(field(F.col("fields"), "emitted_at"), "timestamp_ntz")
+    emitted = coerce(field(F.col("fields"), "emitted_at"), "timestamp_ntz")
     lat = run.known.select("entity", "landed_at", emitted.alias("emitted_at")).filter(
         F.col("emitted_at").isNotNull())
     seconds = ((F.unix_micros(F.col("landed_at").cast("timestamp"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from driftlake.contracts import EntitySpec, load_contracts
 from driftlake.operators import drift, ingest
 from driftlake.plans.store import TABLES, LakeStore
+from driftlake.session import spread
 from driftlake.sources.landed import event_records
 
 
@@ -104,7 +105,8 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     if staged is None:  # the landings held ignored names alone
         store.commit(batch_ids)
         return batch_ids
-    staged = staged.withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
+    # A small batch is one file, whose records are still costly to conform.
+    staged = spread(staged).withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
         "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
 
     prior = store.registry_before(first)
