@@ -118,6 +118,12 @@ def sample_orders(orders: DataFrame, n: int | None, seed: int = 0) -> DataFrame:
     if not n:
         return ids
     ranked = ids.withColumn("_rank", F.md5(F.concat(F.lit(f"{seed}:"), F.col("order_id"))))
+    total = ids.count()
+    # Hashes are even, so that few more than n lie below this share of them; only those are sorted.
+    share = (n + 6 * n ** 0.5 + 50) / max(1, total)
+    if share < 1:
+        lowest = ranked.where(F.col("_rank") < f"{int(share * 2 ** 128):032x}")
+        ranked = lowest if lowest.count() >= n else ranked
     numbered = ordinal(ranked, [], ["_rank", "order_id"], "_n")
     return numbered.filter(F.col("_n") <= n).select("order_id")
 

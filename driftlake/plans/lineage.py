@@ -67,12 +67,16 @@ def warehouse_map(scripts: DataFrame, catalog: DataFrame, entities: DataFrame, r
     catalog_tables = lineage.column_catalog(catalog)
     nodes = lineage.node_status(catalog_tables, entities, drifted, affected)
     edge_table = lineage.edge_status(entities, drifted, edges, carrying)
-    last = drift.last_schema_change(state, now)
+    return {"nodes": nodes, "edges": edge_table, "summary": warehouse_summary(catalog_tables, state, now)}
+
+
+def warehouse_summary(catalog_tables: DataFrame, registry: DataFrame, now) -> DataFrame:
+    """One row: tables and columns of the three layers, and the last schema change."""
+    last = drift.last_schema_change(registry, now)
     summary = catalog_tables.agg(F.count(F.lit(1)).alias("tables"),
                                  F.coalesce(F.sum("column_count"), F.lit(0)).cast("bigint").alias("columns"))
-    summary = summary.withColumn("_one", F.lit(1)).join(
+    return summary.withColumn("_one", F.lit(1)).join(
         F.broadcast(last.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    return {"nodes": nodes, "edges": edge_table, "summary": summary}
 
 
 def lineage_node_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +91,8 @@ def lineage_edge_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Tables and columns of the three layers, and the last schema change."""
-    return impact_map(spark, folder)["summary"]
+    catalog, = tables(spark, folder, "catalog_columns")
+    return warehouse_summary(lineage.column_catalog(catalog), ingest_run(spark, folder).registry_state, DEFAULT_CLOCK)
 
 
 def lineage_upstream_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,3 +143,29 @@ def test_script_edge_cases(spark):
     assert got == py_edges([text])
     assert got == {("bronze.orders", "silver.v2"), ("silver.v1", "silver.v2"), ("bronze.customers_x", "silver.v2"),
                    ("gold.g1", "silver.v2"), ("silver.v2", "gold.g2"), ("bronze.orders", "silver.v2")}
+
+
+def test_statuses_and_summary_of_a_small_warehouse(spark):
+    import datetime as dt
+
+    from driftlake.plans.lineage import warehouse_map
+    # Made-up warehouse: orders have drifted and feed two views, customers feed a third.
+    scripts = spark.createDataFrame([("CREATE VIEW silver.a AS SELECT * FROM bronze.orders; CREATE VIEW gold.b AS SELECT * FROM silver.a",),
+                                     ("CREATE VIEW silver.c AS SELECT * FROM bronze.customers",)], "sql_text string")
+    catalog = spark.createDataFrame(
+        [(*t.split("."), c, "text", i + 1) for t in ("bronze.orders", "bronze.customers", "silver.a", "gold.b", "silver.c", "other.d")
+         for i, c in enumerate(("x", "y"))], "table_schema string, table_name string, column_name string, data_type string, ordinal_position int")
+    entities = spark.createDataFrame([("orders",), ("customers",)], "entity string")
+    at = dt.datetime(2026, 3, 4, 5, 6, 7)
+    registry = spark.createDataFrame([("orders", "f", ["x"], 3, 9, at), ("customers", "g", ["x"], 1, 9, at - dt.timedelta(days=1))],
+                                     "entity string, fingerprint string, columns array<string>, version int, records bigint, changed_at timestamp_ntz")
+    found = warehouse_map(scripts, catalog, entities, registry, dt.datetime(2026, 5, 1))
+    assert {tuple(r) for r in found["nodes"].collect()} == {
+        ("raw.orders", "raw", 0, None, "ok"), ("raw.customers", "raw", 0, None, "ok"), ("bronze.orders", "bronze", 1, 2, "drifted"),
+        ("bronze.customers", "bronze", 1, 2, "ok"), ("silver.a", "silver", 2, 2, "affected"), ("gold.b", "gold", 3, 2, "affected"),
+        ("silver.c", "silver", 2, 2, "ok")}
+    assert {tuple(r) for r in found["edges"].select("src", "dst", "kind", "flagged").collect()} == {
+        ("raw.orders", "bronze.orders", "raw", True), ("raw.customers", "bronze.customers", "raw", False),
+        ("bronze.orders", "silver.a", "view", True), ("silver.a", "gold.b", "view", True), ("bronze.customers", "silver.c", "view", False)}
+    summary = found["summary"].first()
+    assert (summary.tables, summary.columns) == (5, 10) and "2026-03-04 05:06" in str(summary)
