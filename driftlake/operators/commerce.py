@@ -38,22 +38,25 @@ def repaired_items(items: DataFrame) -> DataFrame:
         F.coalesce(*_own_column(items, "burst_flag"), read_flag(F.col("_burst_flag")), F.lit(False)).alias("is_burst"))
 
 
-def item_rollup(items: DataFrame) -> DataFrame:
-    """Per order: items, sum of repaired price, sum of freight, any burst flag."""
+def item_rollup(items: DataFrame, *within: str) -> DataFrame:
+    """Per order: items, sum of repaired price, sum of freight, any burst flag.
+
+    Columns named in ``within`` divide an order's items further.
+    """
     own = _own_column(items, "item_price") + _own_column(items, "burst_flag")
-    repaired = repaired_items(items.select("order_id", "price", "freight_value", "_rescued_data", *own)).select(
-        "order_id", F.col("repaired_price").alias("_price"), "freight_value", F.col("is_burst").alias("_burst"))
-    return repaired.groupBy("order_id").agg(
+    repaired = repaired_items(items.select("order_id", *within, "price", "freight_value", "_rescued_data", *own)).select(
+        "order_id", *within, F.col("repaired_price").alias("_price"), "freight_value", F.col("is_burst").alias("_burst"))
+    return repaired.groupBy("order_id", *within).agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("_price").cast(MONEY).alias("total_value"),
         F.sum("freight_value").cast(MONEY).alias("freight_value"),
         F.bool_or("_burst").alias("is_burst_event"))
 
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
+def payment_rollup(payments: DataFrame, *within: str) -> DataFrame:
     """Per order: greatest payment type (binary order) and greatest installments,
-    taken independently."""
-    return payments.groupBy("order_id").agg(
+    taken independently. Columns named in ``within`` divide an order's payments further."""
+    return payments.groupBy("order_id", *within).agg(
         F.max("payment_type").alias("payment_type"),
         F.max("payment_installments").cast("int").alias("payment_installments"))
 

@@ -137,11 +137,13 @@ class LakeStore:
         """Whether rescued fields have become columns of the bronze tables."""
         return bool(self.live(self.path("promotions")))
 
-    def bronze(self, entity: str, spec: EntitySpec | None = None, as_of: int | None = None) -> DataFrame | None:
+    def bronze(self, entity: str, spec: EntitySpec | None = None, as_of: int | None = None,
+               keep_batch: bool = False) -> DataFrame | None:
         """Committed rows of an entity's bronze table.
 
         With the entity's ``spec`` there is always a table, with no rows where nothing is
         stored. Columns of ``PROMOTED`` follow the others once a migration has made them.
+        ``keep_batch`` adds the ``_batch_id`` that loaded each row.
         """
         schema = None
         if spec is not None:
@@ -151,5 +153,5 @@ class LakeStore:
             schema = ", ".join(f"`{n}` {t}" for n, t in columns)
         rows = self.read(self.bronze_path(entity), as_of=as_of, schema=schema)
         if rows is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return rows.drop("_batch_id")
+            return None if schema is None else self.spark.createDataFrame([], schema + (", _batch_id bigint" if keep_batch else ""))
+        return rows if keep_batch else rows.drop("_batch_id")
