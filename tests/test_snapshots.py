@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftlake.contracts import load_contracts
 from driftlake.operators import commerce
-from driftlake.plans import events, jobs, streams, upkeep, warehouse
+from driftlake.plans import events, jobs, layers, streams, upkeep, warehouse
 from driftlake.plans.common import ingest_run
 from driftlake.session import read_table, scratch_dir
 from tests.conftest import data_dir
@@ -63,7 +63,7 @@ def test_only_files_that_are_still_needed_stay(spark):
 @pytest.mark.parametrize("empty, queries", [
     ("landed_files", [warehouse.batch_ingest, warehouse.bronze_append, warehouse.batch_snapshots, upkeep.retry_quarantine,
                       upkeep.migrate_rescued_columns, streams.late_data_refresh, streams.stream_schema_registry,
-                      streams.stream_dedup, streams.clear_consumed_landings]),
+                      streams.stream_dedup, streams.clear_consumed_landings, layers.gold_change_feed]),
     ("raw_payments", [events.backfill_replay_gold]),
     ("raw_order_items", [events.backfill_replay_gold]),
 ])
