@@ -1,4 +1,5 @@
-"""Learned scoring of orders: which unflagged orders look like bursts.
+"""Learned scoring of orders: which unflagged orders look like bursts. Also the table
+of features to train such models on.
 
 The producer marks burst orders with a rescued ``burst_flag`` on their items;
 burst prices are cut to a fraction of normal. A logistic regression over
@@ -17,7 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlake.operators import features
 from driftlake.plans.common import ingest_run
+from driftlake.session import scratch_dir
 
 FEATURES = ["log_item_price", "log_total", "item_count", "freight_share", "installments", "has_payment"]
 
@@ -66,3 +69,13 @@ def burst_order_classifier(spark: SparkSession, folder: str, threshold: float =
     unflagged = feats.filter(F.col("label") == 0.0)
     return score(model, unflagged).select("order_id", "burst_score",
                                           (F.col("burst_score") >= threshold).alias("suspicious"))
+
+
+def point_in_time_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every order with its customer's and state's history up to that moment, written under ``root`` as a training table."""
+    run = ingest_run(spark, folder)
+    root = root or scratch_dir(spark, "features")
+    customers = run.table("orders").select("order_id", "customer_id")
+    run.silver.join(customers, "order_id").write.parquet(f"{root}/orders")
+    features.order_features(spark.read.parquet(f"{root}/orders")).write.parquet(f"{root}/features")
+    return spark.read.parquet(f"{root}/features")
