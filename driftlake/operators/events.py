@@ -1,4 +1,4 @@
-"""Entity events from source tables: backfills, keys, payload edits, samples.
+"""Entity events from source and bronze tables: backfills, keys, payload edits, samples.
 
 A backfill turns the commerce source tables into the events a producer would
 have sent: per order its customer, the order, its item lines and its payments,
@@ -16,6 +16,9 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftlake.contracts import EntitySpec
+from driftlake.operators.commerce import repaired_items
+from driftlake.operators.repair import text_value, wall_time_value, with_rescued
 from driftlake.operators.sequence import ordinal
 
 # Key field of each backfilled entity.
@@ -23,6 +26,7 @@ ENTITY_KEYS = {"customers": "customer_id", "orders": "order_id", "items": "order
                "payments": "payment_id"}
 EVENT_COLUMNS = ["order_id", "position", "entity", "event_key", "emitted_at", "payload"]
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def composite_key(order_id: Column, seq: Column) -> Column:
@@ -144,3 +148,24 @@ def write_event_files(events: DataFrame, path: str) -> None:
     """Write events as JSON Lines files, one folder per entity, into a new
     folder (an existing one is refused, never replaced)."""
     events.select("entity", "payload").write.mode("errorifexists").partitionBy("entity").text(path)
+
+
+def canonical_events(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Bronze rows as events (entity, record_key, payload) whose payloads all have the same fields.
+
+    These are the contract columns, with renamed and rescued values back in their place,
+    and ``rescued``, which keeps all that producers sent beyond them. A missing value is
+    JSON null. Loaded anew, the events give the same silver and gold rows.
+    """
+    values = {c.name: F.date_format(c.name, UTC_FORMAT) if c.spark_type.startswith("timestamp") else F.col(c.name) for c in spec.columns}
+    if spec.name == "items":
+        bronze = repaired_items(bronze)
+        values |= {"price": F.col("repaired_price"), "burst_flag": F.col("is_burst")}
+    elif spec.name == "orders":
+        bronze = with_rescued(bronze, {"_tier": "loyalty_tier", "_original": "original_timestamp"})
+        used = wall_time_value(F.col("_original")).isNotNull()
+        values |= {"loyalty_tier": text_value(F.col("_tier")),
+                   "original_timestamp": F.when(used, F.try_variant_get("_original", "$", "string"))}
+    values["rescued"] = F.col("_rescued_data")
+    return bronze.select(F.lit(spec.name).alias("entity"), F.col(spec.key).cast("string").alias("record_key"),
+                         _payload(*[v.alias(n) for n, v in values.items()]).alias("payload"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from driftlake.contracts import load_contracts
 from driftlake.functions.json import field
 from driftlake.operators import commerce, events
 from driftlake.plans import jobs
-from driftlake.plans.common import tables
+from driftlake.plans.common import ingest_run, tables
 from driftlake.session import scratch_dir
 from driftlake.sources.landed import read_event_folder
 
@@ -100,6 +102,20 @@ def backfill_replay_gold(spark: SparkSession, folder: str, root: str | None = No
     return commerce.state_revenue(silver)
 
 
+def canonical_event_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Republish the loaded events in one unchanging shape per entity.
+
+    They are written to ``out`` as a landing log, ``landed_files.parquet``, with a file per
+    event. Every job that reads landed files can thus read them.
+    """
+    run = ingest_run(spark, folder)
+    feed = reduce(DataFrame.unionByName, [events.canonical_events(run.table(e), spec) for e, spec in run.specs.items()])
+    path = f"{out or scratch_dir(spark, 'canonical')}/landed_files.parquet"
+    feed.select(F.concat("entity", F.lit("_"), "record_key", F.lit(".json")).alias("file_name"),
+                F.lit(run.clock).cast("timestamp_ntz").alias("landed_at"), F.col("payload").alias("body"), "entity", "record_key").write.parquet(path)
+    return spark.read.parquet(path).select("entity", "record_key", F.col("body").alias("payload"))
+
+
 # ---- expected results as SQL (DuckDB, input tables as views under their names) ----
 
 COMPOSITE_EVENT_KEYS_SQL = """
