@@ -73,6 +73,16 @@ build 2024.10.15 of release 7.1.0
 10 000 000 people and 250 000 more
 article 5 (2) and 12 (3)
 code 404 and 0x1f2e3d here
+call <phone>5550103344</phone> after noon
+my phone is <phone>5550107765</phone> now
+tel <phone>02055501234</phone> for help
+item 5550103344 was sent
+order 5550107765 is ready
+part number 555-010-3344-12 is out
+serial 555-010-7765 of the pump
+invoice 020-5550-1234 and more
+from 1914-1918, 1939-1945 and 1950-1953 in all
+the years 1803-1815 and 1870-1871
 lines 10-20-30 and so on
 it ended. The other 12 were. Then all went
 A. Some. And more, 17. They said
@@ -83,9 +93,10 @@ _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\s]")
 _TAG = re.compile(r"<(\w+)>(.*?)</\1>")
 _LABELS = ["O", *[f"{b}-{k}" for k in KINDS for b in "BI"]]
 _NEAR = 40
-#: What a span of each kind holds at least: an at sign in some spelling, or enough digits.
-_NEEDS = [re.compile(r"(?=.*(?:@|\bat\b)).*", re.DOTALL).fullmatch, *[
-    re.compile(r"(?:\D*\d){%d}.*" % n, re.DOTALL).fullmatch for n in (4, 16, 8)]]
+#: Words that announce a number to call, and words that announce a number of another sort.
+_CUES = dict.fromkeys("call dial fax mobile phone reach ring tel telephone text".split(), "call") | dict.fromkeys(
+    "article batch code id invoice isbn item model order part reference serial ticket version".split(), "refer")
+_AT_SIGN = re.compile(r"@|\bat\b")
 
 
 def luhn(digits: str) -> bool:
@@ -94,6 +105,16 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
 
 
+def _plausible(kind: int, text: str) -> bool:
+    """Whether a tagged span holds what its kind needs: an at sign in some spelling, or a right number of digits."""
+    if KINDS[kind] == "email":
+        return _AT_SIGN.search(text) is not None
+    digits = "".join(c for c in text if c in "0123456789")
+    if KINDS[kind] == "card":
+        return 16 <= len(digits) <= 19 and luhn(digits)
+    return len(digits) >= 4 if KINDS[kind] == "ip" else 8 <= len(digits) <= 15
+
+
 def find_patterns(text: str) -> list[tuple[int, int, int]]:
     """Personal data in its usual form as (kind number, start, end), sorted."""
     found, done, at = [], 0, text.find("@")
@@ -129,16 +150,21 @@ def _shape(token: str) -> str:
 
 
 def _observe(text: str, start: int = 0, end: int | None = None) -> tuple[list[tuple[int, int]], list[list[str]]]:
-    """Tokens of a stretch and the features of each: shapes of the tokens around it and the spaces between them."""
+    """Tokens of a stretch and the features of each: shapes of the tokens around it, the spaces
+    between them, and the last word within four tokens that announces a number."""
     spans = [m.span() for m in _TOKEN.finditer(text, start, len(text) if end is None else end)]
     shapes = [_shape(text[a:b]) for a, b in spans]
     glued = [i > 0 and spans[i - 1][1] == spans[i][0] for i in range(len(spans))] + [False]
     padded = ["", "", *shapes, "", ""]
     features = []
-    for i in range(len(spans)):
+    cue, cued = "", -9
+    for i, (a, b) in enumerate(spans):
         before, own, after = padded[i + 1:i + 4]
+        if own == "a" and (found := _CUES.get(text[a:b].lower())):
+            cue, cued = found, i
         features.append(["1", f"0{own}", f"-{before}", f"+{after}", f"<{padded[i]}{before}", f">{after}{padded[i + 4]}",
-                         f"l{before}{own}{glued[i]}", f"r{own}{after}{glued[i + 1]}"])
+                         f"l{before}{own}{glued[i]}", f"r{own}{after}{glued[i + 1]}",
+                         f"c{cue if i - cued <= 4 else ''}{own[0]}"])
     return spans, features
 
 
@@ -261,7 +287,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, in
                     end += 1
                 a, b = spans[t][0], spans[end - 1][1]
                 kind = (labels[t] - 1) // 2
-                if _NEEDS[kind](texts[i], a, b) and all(b <= x or y <= a for x, y in taken):
+                if _plausible(kind, texts[i][a:b]) and all(b <= x or y <= a for x, y in taken):
                     found[i].append((kind, a, b, False))
                     taken.append((a, b))
             t = end
