@@ -30,6 +30,8 @@ TOKENS = 64
 TREES = 16
 #: Branchings before documents meet; larger branches go on branching in their task.
 DEPTH = 2
+#: Further branchings, at most, of branches that are too large for one task.
+MOST_BRANCHINGS = 6
 #: Documents of a branch that are compared exhaustively.
 SMALL_BRANCH = 200
 #: Documents of a branch or cluster that one task takes at once.
@@ -154,8 +156,46 @@ def runs(rows: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     return list(zip(at, [*at[1:], len(rows)]))
 
 
+def with_sizes(met: DataFrame) -> DataFrame:
+    """Rows (node, doc_id) of branches in which documents meet, with the size ``n`` of the branch."""
+    sizes = met.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    return met.join(sizes, "node").select("node", "doc_id", "n").checkpoint()
+
+
+def branch_on(met: DataFrame, classes: DataFrame, similar: float) -> DataFrame:
+    """Branch the rows (node, doc_id, n) of branches too large for one task on, as ``branch_links`` does within a task.
+
+    Branches whose documents are nearly all alike would not get smaller and stay whole.
+    """
+    def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint32).reshape(-1, TOKENS)
+            for tree in range(TREES):
+                row, node = branches(tokens, mix(rows["node"].to_numpy().view(np.uint64) + np.uint64(tree + 1)), similar)
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), rows["doc_id"].take(pa.array(row))], ["node", "doc_id"])
+
+    kind = classes.schema["doc_id"].dataType.simpleString()
+    some = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.substring("tokens", 4 * i + 1, 4).alias("token"))
+                               for i in range(0, TOKENS, 8)]))
+    left = met
+    for _ in range(MOST_BRANCHINGS):
+        large = left.where(F.col("n") > TASK_ROWS).join(classes, "doc_id")
+        commonest = large.select("node", "n", some.alias("at")).groupBy("node", "n", "at").count().groupBy("node", "n").agg(F.max("count").alias("same"))
+        apart = commonest.where(F.col("same") <= 0.7 * F.col("n")).select("node").checkpoint()
+        if apart.isEmpty():
+            break
+        left = with_sizes(large.join(apart, "node").select("node", "doc_id", "tokens")
+                          .mapInArrow(further, f"node long, doc_id {kind}").distinct())
+        met = met.join(apart, "node", "left_anti").union(left)
+    return met
+
+
 def candidate_links(classes: DataFrame, similar: float) -> DataFrame:
-    """Links (a, b) between classes (doc_id, tokens) that share about ``similar`` of their minwise tokens."""
+    """Links (a, b) between classes (doc_id, tokens) that share about ``similar`` of their minwise tokens.
+
+    A branch that one task can't take is branched on. What stays too large is dealt into
+    parts, and documents that its parts leave outside then meet all other parts.
+    """
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint32).reshape(-1, TOKENS)
@@ -167,24 +207,33 @@ def candidate_links(classes: DataFrame, similar: float) -> DataFrame:
                     row = row[further]
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), rows["doc_id"].take(pa.array(row))], ["node", "doc_id"])
 
+    shared_dir(classes.sparkSession)
     kind = classes.schema["doc_id"].dataType.simpleString()
-    met = classes.mapInArrow(walk, f"node long, doc_id {kind}").distinct()
-    sizes = met.groupBy("node").count().where("count > 1")
-    # A branch that one task can't take is dealt out anew in every tree.
-    part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / TASK_ROWS)).alias("part")
-    full = met.join(sizes, "node").select("node", part, "doc_id").join(classes, "doc_id")
+    met = branch_on(with_sizes(classes.mapInArrow(walk, f"node long, doc_id {kind}").distinct()), classes, similar)
+    parts = F.ceil(F.col("n") / TASK_ROWS)
+    members = met.select(
+        "doc_id", F.col("node").alias("component"), parts.alias("parts"), F.pmod(F.xxhash64("doc_id", "node"), parts).alias("part"))
     least = int(TOKENS * similar - MARGIN * (TOKENS * similar * (1 - similar)) ** 0.5)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["node", "part", "doc_id"])
+        rows = rows.sort_values(["component", "part", "doc_id"])
         tokens = np.frombuffer(b"".join(rows.tokens), np.uint32).reshape(-1, TOKENS)
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *[
-            at + branch_links(tokens[at:to], least, similar) for at, to in runs(rows, ["node", "part"])]], axis=1)
+            at + branch_links(tokens[at:to], least, similar) for at, to in runs(rows, ["component", "part"])]], axis=1)
         ids = rows.doc_id.to_numpy()
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
-    bucket = F.pmod(F.xxhash64("node", "part"), F.lit(buckets(classes, TREES)))
-    return full.groupBy(bucket).applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+    def links_within(groups: DataFrame, calls: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("component", "part"), F.lit(calls))
+        return groups.join(classes, "doc_id").groupBy(bucket).applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+    links = links_within(members.select("doc_id", "component", "part"), buckets(classes, TREES))
+    divided = members.where("parts > 1").checkpoint()
+    if divided.isEmpty():
+        return links
+    links = links.checkpoint()
+    rest = unsettled(divided, links).checkpoint()
+    return links.union(links_within(rest, buckets(rest, CALL_ROWS // TASK_ROWS))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

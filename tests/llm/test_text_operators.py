@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -153,6 +154,28 @@ def test_no_link_is_lost_in_long_chains(spark, monkeypatch):
     assert [r.component_id for r in found] == groups
 
 
+@pytest.mark.parametrize("trees", [2, 16])
+def test_branches_too_large_for_a_task_lose_no_links(spark, monkeypatch, trees):
+    # Few trees give each pair few chances to meet; only many trees let branches be branched on without a loss.
+    monkeypatch.setattr(near_duplicates, "TREES", trees)
+    monkeypatch.setattr(near_duplicates, "MOST_BRANCHINGS", 0 if trees == 2 else 6, raising=False)
+    rng = random.Random(5)
+    common = list(range(1, 501))  # what all documents share is too little for a link
+    sets = []
+    for _ in range(90):
+        own = [rng.randrange(2 ** 40) for _ in range(350)]
+        sets += [common + own, common + own[:-20]]
+    rows = [(i, near_duplicates.minwise_tokens(near_duplicates.mix(np.array(s, np.uint64))).tobytes()) for i, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "doc_id long, tokens binary")
+
+    def reached(task_rows):
+        monkeypatch.setattr(near_duplicates, "TASK_ROWS", task_rows)
+        links = near_duplicates.candidate_links(classes, 0.85)
+        return {r["id"]: r.component for r in near_duplicates.components(links).collect()}
+
+    assert reached(8) == reached(1000)
+
+
 def test_near_duplicates_of_rows_without_ids_and_of_nothing(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "z y"), (5, None)], "doc_id long, text string")
     found = near_duplicates.near_duplicates(rows).collect()
