@@ -61,8 +61,9 @@ def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
               .when(_any([is_bad(F.col(f"_k{i}"), F.col(f"_t{i}")) for i in range(n)]), "bad_type")
               .when(_any(too_long), "too_long").otherwise("ok"))
     row = F.struct(*[F.col(f"_t{i}").alias(c.name) for i, c in enumerate(spec.columns)])
+    # A filter on a plain column would move to the scan and convert every value there a second time.
     return out.select(*records.columns, "_rescued_data", row.alias("row"),
-                      key.cast("string").alias("record_key"), status.alias("status"))
+                      key.cast("string").alias("record_key"), F.explode(F.array(status)).alias("status"))
 
 
 def conform_status(records: DataFrame, specs: dict[str, EntitySpec]) -> DataFrame:

@@ -64,7 +64,10 @@ def score(model, features: DataFrame) -> DataFrame:
 def burst_order_classifier(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Scores of the orders the producer did not flag (order_id, burst_score,
     suspicious), from a model trained on the flagged ones."""
-    feats = order_features(ingest_run(spark, folder).silver)
+    # Training and scoring read the features several times; the landings are ingested once.
+    stored = scratch_dir(spark, "burst-features")
+    order_features(ingest_run(spark, folder).silver).write.parquet(stored)
+    feats = spark.read.parquet(stored)
     model = train(feats.filter(~holdout_flag(F.col("order_id"))))
     unflagged = feats.filter(F.col("label") == 0.0)
     return score(model, unflagged).select("order_id", "burst_score",
