@@ -134,18 +134,32 @@ def upstream_sources(edges: DataFrame, source_prefix: str = "bronze.") -> DataFr
         F.coalesce(F.size("s"), F.lit(0)).cast("bigint").alias("source_count"))
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is shuffled, never broadcast.
+
+    A walk joins the graph's tables in every round, and each broadcast would pass one
+    of them through the driver.
+    """
+    return df.hint("merge")
+
+
+def _within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges with both ends in ``nodes``."""
+    return (edges.join(_dealt(nodes.withColumnRenamed("node", "src")), "src", "left_semi")
+            .join(_dealt(nodes.withColumnRenamed("node", "dst")), "dst", "left_semi"))
+
+
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeatedly drop nodes without an incoming or an outgoing edge: they lie
     on no cycle."""
     while True:
         keep = (edges.select(F.col("src").alias("node")).distinct()
-                .join(edges.select(F.col("dst").alias("node")).distinct(), "node"))
-        keep = _settle(keep.join(nodes, "node", "left_semi"))
+                .join(_dealt(edges.select(F.col("dst").alias("node")).distinct()), "node"))
+        keep = _settle(keep.join(_dealt(nodes), "node", "left_semi"))
         if keep.count() == nodes.count():
             return nodes, edges
         nodes = keep
-        edges = _settle(edges.join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-                        .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+        edges = _settle(_within(edges, nodes))
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
@@ -167,11 +181,11 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
             break
         color = _settle(nodes.withColumn("color", F.col("node")))
         while True:
-            pushed = (color.join(e, color["node"] == e["src"])
+            pushed = (color.join(_dealt(e), color["node"] == e["src"])
                       .groupBy(F.col("dst").alias("node")).agg(F.min("color").alias("c2")))
-            nxt = _settle(color.join(pushed, "node", "left")
+            nxt = _settle(color.join(_dealt(pushed), "node", "left")
                           .select("node", F.least("color", F.coalesce("c2", "color")).alias("color")))
-            changed = nxt.join(color, ["node", "color"], "left_anti")
+            changed = nxt.join(_dealt(color), ["node", "color"], "left_anti")
             color = nxt
             if changed.isEmpty():
                 break
@@ -179,23 +193,22 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         same_color = color.select("node", F.col("color").alias("root"))
         frontier = comp
         while True:
-            back = (frontier.join(e, frontier["node"] == e["dst"])
+            back = (frontier.join(_dealt(e), frontier["node"] == e["dst"])
                     .select(F.col("src").alias("node"), "root")
-                    .join(same_color, ["node", "root"], "left_semi")
-                    .distinct().join(comp, ["node", "root"], "left_anti"))
+                    .join(_dealt(same_color), ["node", "root"], "left_semi")
+                    .distinct().join(_dealt(comp), ["node", "root"], "left_anti"))
             back = _settle(back)
             if back.isEmpty():
                 break
             comp = _settle(comp.unionByName(back))
             frontier = back
         found = comp if found is None else _settle(found.unionByName(comp))
-        nodes = _settle(nodes.join(comp, "node", "left_anti"))
-        e = _settle(e.join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-                    .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+        nodes = _settle(nodes.join(_dealt(comp), "node", "left_anti"))
+        e = _settle(_within(e, nodes))
     if found is None:
         return edges.sparkSession.createDataFrame([], "node string, cycle_group string, group_size bigint")
     groups = found.groupBy("root").agg(F.min("node").alias("cycle_group"), F.count(F.lit(1)).alias("group_size"))
-    return (found.join(groups, "root").filter(F.col("group_size") > 1)
+    return (found.join(_dealt(groups), "root").filter(F.col("group_size") > 1)
             .select("node", "cycle_group", "group_size"))
 
 

@@ -169,3 +169,10 @@ def test_statuses_and_summary_of_a_small_warehouse(spark):
         ("bronze.orders", "silver.a", "view", True), ("silver.a", "gold.b", "view", True), ("bronze.customers", "silver.c", "view", False)}
     summary = found["summary"].first()
     assert (summary.tables, summary.columns) == (5, 10) and "2026-03-04 05:06" in str(summary)
+
+
+def test_cycle_search_broadcasts_no_table(spark):
+    edges = spark.createDataFrame([("silver.a", "silver.b"), ("silver.b", "silver.a")], "src string, dst string")
+    found = lineage.strongly_connected(edges)
+    assert sorted(map(tuple, found.collect())) == [("silver.a", "silver.a", 2), ("silver.b", "silver.a", 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
