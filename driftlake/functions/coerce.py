@@ -25,15 +25,19 @@ from pyspark.sql import functions as F
 from driftlake.functions.json import json_kind
 
 _DECIMAL = re.compile(r"decimal\((\d+),\s*(\d+)\)")
-_TRIM = r"^\s+|\s+$"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def _numeric_text(v: Column, target: str) -> Column:
-    return F.regexp_replace(_text(v), _TRIM, "").try_cast(target)
+    return _trimmed(_text(v)).try_cast(target)
 
 
 def coerce(v: Column, spark_type: str, kind: Column | None = None, as_sent: Column | None = None) -> Column:
@@ -57,11 +61,11 @@ def coerce(v: Column, spark_type: str, kind: Column | None = None, as_sent: Colu
         return num.try_cast(target)
     if t in ("timestamp_ntz", "timestamp"):
         # A time alone would become one of today.
-        text = F.regexp_replace(F.when(kind == "string", _text(v)), _TRIM, "")
+        text = _trimmed(F.when(kind == "string", _text(v)))
         instant = F.when(text.rlike(r"^[+-]?\d{4}"), text).try_cast("timestamp")
         return instant.cast("timestamp_ntz") if t == "timestamp_ntz" else instant
     if t == "boolean":
-        txt = F.lower(F.regexp_replace(_text(v), _TRIM, ""))
+        txt = F.lower(_trimmed(_text(v)))
         return (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
                 .when(kind == "string", F.when(txt == "true", True).when(txt == "false", False)))
     raise ValueError(f"unsupported contract type {spark_type!r}")

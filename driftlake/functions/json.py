@@ -22,6 +22,13 @@ NAN_MARK = "~bare-NaN~"
 BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 NUMBER_MARK = "#"
 
+# JSON type by the first three letters of a variant's SQL type; types that JSON lacks are written as strings.
+JSON_KINDS = {
+    "OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null",
+    "BIG": "number", "DEC": "number", "DOU": "number", "FLO": "number",
+    "DAT": "string", "TIM": "string", "BIN": "string", "UUI": "string",
+}
+
 
 def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -50,12 +57,9 @@ def object_sql(text_sql: str, nan: str = "null", var: str = "_a") -> str:
 
 def json_kind(v: Column) -> Column:
     """JSON type of a variant value: object, array, string, number, boolean or
-    null; SQL NULL when ``v`` is NULL. The serialised value is bound once."""
-    return F.element_at(F.transform(
-        F.array(F.substring(F.to_json(v), 1, 1)),
-        lambda c: (F.when(c == "{", "object").when(c == "[", "array").when(c == '"', "string")
-                   .when(c.isin("t", "f"), "boolean").when(c == "n", "null")
-                   .when(c.isNotNull(), "number"))), 1)
+    null; SQL NULL when ``v`` is NULL."""
+    kinds = F.create_map(*[F.lit(text) for pair in JSON_KINDS.items() for text in pair])
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(v), 1, 3))
 
 
 def field(fields: Column, name: str) -> Column:
@@ -75,7 +79,7 @@ def number_text(text: str, name: str) -> Column:
 
 def sorted_names(fields: Column) -> Column:
     """Top-level field names sorted by code point."""
-    return F.array_sort(F.map_keys(fields))
+    return F.sort_array(F.map_keys(fields))
 
 
 def names_text(names: Column) -> Column:

@@ -11,6 +11,8 @@ size is bounded by groups times slices, not by rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +80,8 @@ def time_slices(df: DataFrame, group: str, ts: str, slices: int | None = None,
     Bounds come from ``arrivals`` (columns ``group`` and ``ts``) when given, so
     that they can be computed from a cheaper, narrower source. The bounds table
     has one row per group and ``slices - 1`` values, which is what is
-    broadcast.
+    broadcast. They stand in short runs, so that a row is compared with the last
+    bound of each run and with the bounds of one run, not with all of them.
     """
     n = slices or default_slices(df)
     if n <= 1:
@@ -87,10 +90,19 @@ def time_slices(df: DataFrame, group: str, ts: str, slices: int | None = None,
     probs = [i / n for i in range(1, n)]
     bounds = src.groupBy(group).agg(
         F.percentile_approx(F.unix_micros(F.col(ts).cast("timestamp")), probs, 10_000).alias("_bounds"))
+    length = math.isqrt(n - 1)
+    runs = F.transform(F.sequence(F.lit(1), F.lit(n - 1), F.lit(length)), lambda i: F.slice("_bounds", i, length))
+    bounds = (bounds.select(group, runs.alias("_runs"))
+              .select(group, "_runs", F.transform("_runs", lambda r: F.element_at(r, -1)).alias("_ends")))
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
+
+    def passed(values) -> Column:
+        return F.greatest(F.size(F.filter(values, lambda b: b <= micros)), F.lit(0))
+
     return (df.join(F.broadcast(bounds), group, "left")
-            .withColumn(BUCKET, F.coalesce(F.size(F.filter("_bounds", lambda b: b <= micros)), F.lit(0)))
-            .drop("_bounds"))
+            .withColumn("_passed", passed("_ends"))
+            .withColumn(BUCKET, F.least(F.col("_passed") * length, F.lit(n - 1)) + passed(F.get("_runs", F.col("_passed"))))
+            .drop("_runs", "_ends", "_passed"))
 
 
 def ordinal(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal",

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlake.contracts import EntitySpec, load_contracts
+from driftlake.functions.json import names_text
 from driftlake.operators import drift, ingest
 from driftlake.plans.store import TABLES, LakeStore
 from driftlake.session import spread
@@ -106,8 +107,7 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
         store.commit(batch_ids)
         return batch_ids
     # A small batch is one file, whose records are still costly to conform.
-    staged = spread(staged).withColumn("fields", F.col("payload").try_cast("map<string, variant>")).withColumn(
-        "field_names", F.array_join(F.array_sort(F.map_keys("fields")), ","))
+    staged = spread(staged).withColumn("fields", F.col("payload").try_cast("map<string, variant>"))
 
     prior = store.registry_before(first)
     stored = {e: store.read(store.bronze_path(e), before=first) for e in specs}
@@ -117,7 +117,7 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
     conformed = {}
     for e, spec in specs.items():
         rows = ingest.conform(known, spec).select(
-            *ingest.RECORD_ID, "_batch_id", "field_names", "columns", "fingerprint", "record_key", "status", "row",
+            *ingest.RECORD_ID, "_batch_id", "columns", "fingerprint", "record_key", "status", "row",
             "_rescued_data", F.when(F.col("status") != "ok", F.col("text")).alias("body"))
         conformed[e] = drift.assign_versions(rows, prior, slices, known.select("entity", "landed_at"))
 
@@ -125,7 +125,7 @@ def ingest_batches(landed: DataFrame, contracts: DataFrame | dict[str, EntitySpe
         return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in conformed.values()])
 
     store.write(every([
-        *ingest.RECORD_ID, "fingerprint", "field_names", "version", "changed", "is_first",
+        *ingest.RECORD_ID, "fingerprint", names_text(F.col("columns")).alias("field_names"), "version", "changed", "is_first",
         F.array_join(F.array_sort(F.array_except("columns", "prev_columns")), ",").alias("added"),
         F.array_join(F.array_sort(F.array_except("prev_columns", "columns")), ",").alias("dropped"),
         "columns", "record_key", "status", "_batch_id"]), store.path("history"))
