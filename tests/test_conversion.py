@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from driftlake.contracts import ContractColumn, EntitySpec
 from driftlake.functions.coerce import coerce
 from driftlake.functions.json import json_kind
 from driftlake.operators.sequence import BUCKET, time_slices
+from driftlake.plans import jobs
 
 KINDS = {'{"a": [1]}': "object", "{}": "object", '[1, "a"]': "array", "[]": "array", '"1"': "string", '""': "string",
          "1": "number", "-1.5": "number", "1e300": "number", "12345678901234567890123": "number",
@@ -38,3 +40,26 @@ def test_slice_is_the_number_of_bounds_passed(spark, slices):
     # The i-th bound is the least time that i of n parts of the rows don't exceed.
     bounds = [512 * i // slices - 1 for i in range(1, slices)]
     assert found == {("a", t): sum(b <= t for b in bounds) for t in range(512)} | {("b", 0): slices - 1}
+
+
+SPECS = {e: EntitySpec(e, (ContractColumn("id", "string", None, True), ContractColumn(own, kind, None, False)))
+         for e, own, kind in (("items", "price", "decimal(10,2)"), ("orders", "status", "string"))}
+# Made-up landings for the test; the first one comes twice.
+LANDINGS = [("items_1.json", '{"id": "a", "price": 1.5, "colour": "red"}')] * 2 + [
+    ("items_2.json", '{"id": "b"'), ("orders_1.json", '{"id": "c", "status": "new"}'), ("visits_1.json", "{}")]
+
+
+def landings(spark):
+    at = dt.datetime(2026, 1, 1)
+    return spark.createDataFrame([(name, at, body) for name, body in LANDINGS], "file_name string, landed_at timestamp_ntz, body string")
+
+
+def test_records_are_converted_when_they_are_staged(spark):
+    staged = jobs.stage_records(landings(spark).withColumn("_batch_id", F.lit(0)), SPECS).collect()
+    item, order = {"id": "a", "price": 1.5}, {"id": "c", "status": "new"}
+    plain = [(r.file_name, r.status, r.row_items and {"id": r.row_items.id, "price": float(r.row_items.price)},
+              r.row_orders and r.row_orders.asDict(), r.body) for r in staged if r.status in ("ok", "unknown_entity")]
+    assert sorted(plain, key=str) == [("items_1.json", "ok", item, None, None)] * 2 + [
+        ("orders_1.json", "ok", None, order, None), ("visits_1.json", "unknown_entity", None, None, "{}")]
+    assert [(r.status, r.body) for r in staged if r.file_name == "items_2.json"] == [("malformed_json", '{"id": "b"')]
+    assert len({r.record_no for r in staged}) == len(LANDINGS)
