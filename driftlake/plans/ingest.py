@@ -71,7 +71,7 @@ def bronze_payments(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_ingest_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze row's observed schema version and ingest time."""
     run = ingest_run(spark, folder)
-    parts = [run.bronze(e).select(F.lit(e).alias("entity"), F.col(s.key).alias("record_key"),
+    parts = [run.bronze(e, keys_only=True).select(F.lit(e).alias("entity"), F.col(s.key).alias("record_key"),
                                   "_schema_version", "_ingested_at") for e, s in run.specs.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ conformed rows.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -84,13 +85,18 @@ class IngestRun:
         return entities_frame(self.spark, self.specs)
 
     # ---- conform, reject, first write ------------------------------------
-    def conformed(self, entity: str, versions: bool = False) -> DataFrame:
-        """The entity's parsed records as typed rows, with ``version`` if wanted."""
+    def conformed(self, entity: str, versions: bool = False, columns: list[str] | None = None) -> DataFrame:
+        """The entity's parsed records as typed rows, with ``version`` if wanted.
+
+        ``columns`` names the contract columns to keep, by default all.
+        """
         spec = self.specs[entity]
         kept = [*ingest.RECORD_ID, "record_key", "status", "row", "_rescued_data"]
         if not versions:
             return ingest.conform(self.known, spec).select(*kept)
         shaped = ingest.conform(drift.with_shape(self.known), spec).select(*kept, "columns", "fingerprint")
+        if columns is not None:
+            shaped = shaped.withColumn("row", F.struct(*[F.col("row").getField(c).alias(c) for c in columns]))
         return self.with_versions(shaped).select(*kept, "version")
 
     @cached_property
@@ -101,13 +107,21 @@ class IngestRun:
     def rejects(self) -> DataFrame:
         return ingest.reject_reason(self.records, self.specs)
 
-    def winners(self, entity: str, versions: bool = False) -> DataFrame:
-        ok = self.conformed(entity, versions).filter(F.col("status") == "ok").drop("status")
+    def winners(self, entity: str, versions: bool = False, columns: list[str] | None = None) -> DataFrame:
+        ok = self.conformed(entity, versions, columns).filter(F.col("status") == "ok").drop("status")
         return ingest.first_write(ok, self.specs[entity], self.stored.get(entity))
 
-    def bronze(self, entity: str) -> DataFrame:
-        """New bronze rows with all system columns."""
-        return ingest.bronze_rows(self.winners(entity, versions=True), self.specs[entity], self.clock)
+    def bronze(self, entity: str, keys_only: bool = False) -> DataFrame:
+        """New bronze rows with all system columns.
+
+        With ``keys_only`` the key is the only contract column, so that versions are
+        worked out on narrow rows.
+        """
+        spec = self.specs[entity]
+        if not keys_only:
+            return ingest.bronze_rows(self.winners(entity, versions=True), spec, self.clock)
+        narrow = replace(spec, columns=tuple(c for c in spec.columns if c.name == spec.key))
+        return ingest.bronze_rows(self.winners(entity, versions=True, columns=narrow.column_names), narrow, self.clock)
 
     # ---- silver and gold ---------------------------------------------------
     def table(self, entity: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps that run for every record of an ingest: value kinds, trimmed text and time slices."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from driftlake.functions.coerce import coerce
 from driftlake.functions.json import json_kind
 from driftlake.operators.sequence import BUCKET, time_slices
 from driftlake.plans import jobs
+from driftlake.plans.run import IngestRun
 
 KINDS = {'{"a": [1]}': "object", "{}": "object", '[1, "a"]': "array", "[]": "array", '"1"': "string", '""': "string",
          "1": "number", "-1.5": "number", "1e300": "number", "12345678901234567890123": "number",
@@ -63,3 +65,10 @@ def test_records_are_converted_when_they_are_staged(spark):
         ("orders_1.json", "ok", None, order, None), ("visits_1.json", "unknown_entity", None, None, "{}")]
     assert [(r.status, r.body) for r in staged if r.file_name == "items_2.json"] == [("malformed_json", '{"id": "b"')]
     assert len({r.record_no for r in staged}) == len(LANDINGS)
+
+
+def test_rescued_data_holds_fields_outside_the_contract_alone(spark):
+    rows = {e: IngestRun(landings(spark), SPECS).bronze(e, keys_only=True) for e in SPECS}
+    assert all(df.columns == ["id", "_rescued_data", "_ingested_at", "_schema_version"] for df in rows.values())
+    found = {e: [json.loads(r[0]) for r in df.select(F.to_json("_rescued_data")).collect()] for e, df in rows.items()}
+    assert found == {"items": [{"colour": "red"}], "orders": [{}]}
