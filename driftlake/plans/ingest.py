@@ -110,7 +110,7 @@ def rescued_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     run = ingest_run(spark, folder)
     out = None
     for e in run.specs:
-        kv = run.bronze(e).select(
+        kv = run.bronze(e, keys_only=True).select(
             "_schema_version", F.explode(F.col("_rescued_data").try_cast("map<string, variant>"))
             .alias("field_name", "v"))
         part = kv.groupBy("field_name").agg(
