@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlake.functions.json import json_kind
+from driftlake.operators.ingest import first_write
 from driftlake.plans.common import ingest_run
 from driftlake.plans.run import IngestRun
+from driftlake.session import keep_rows
 
 RECORD_ID = ["file_name", "landed_at", "line_no", "entity"]
 
@@ -85,8 +87,11 @@ def lost_corrections(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for e, spec in run.specs.items():
         compared = [c for c in spec.column_names if c not in ("emitted_at", "schema_version")]
-        ok = run.conformed(e).filter(F.col("status") == "ok").select("record_key", "landed_at", F.col("row").alias("later"))
-        first = run.winners(e).select("record_key", F.col("row").alias("first"))
+        valid = keep_rows(run.conformed(e).filter(F.col("status") == "ok").select(*RECORD_ID, "record_key", "row"), "valid-records")
+        ok = valid.select("record_key", "landed_at", F.col("row").alias("later"))
+        # A key with one valid record has no later one.
+        first = (first_write(valid, spec, run.stored.get(e)).filter("valid_records > 1")
+                 .select("record_key", F.col("row").alias("first")))
         all_same = F.lit(True)
         for c in compared:
             all_same = all_same & F.col("later").getField(c).eqNullSafe(F.col("first").getField(c))

@@ -10,7 +10,7 @@ from driftlake.contracts import ContractColumn, EntitySpec
 from driftlake.functions.coerce import coerce
 from driftlake.functions.json import json_kind
 from driftlake.operators.sequence import BUCKET, time_slices
-from driftlake.plans import jobs
+from driftlake.plans import ingest, jobs
 from driftlake.plans.run import IngestRun
 
 KINDS = {'{"a": [1]}': "object", "{}": "object", '[1, "a"]': "array", "[]": "array", '"1"': "string", '""': "string",
@@ -72,3 +72,12 @@ def test_rescued_data_holds_fields_outside_the_contract_alone(spark):
     assert all(df.columns == ["id", "_rescued_data", "_ingested_at", "_schema_version"] for df in rows.values())
     found = {e: [json.loads(r[0]) for r in df.select(F.to_json("_rescued_data")).collect()] for e, df in rows.items()}
     assert found == {"items": [{"colour": "red"}], "orders": [{}]}
+
+
+def test_corrections_convert_each_record_once(spark, tmp_path):
+    landings(spark).write.parquet(f"{tmp_path}/landed_files.parquet")
+    spark.createDataFrame([(e, c.name, i, c.spark_type, None, c.is_key) for e, s in SPECS.items() for i, c in enumerate(s.columns)],
+                          "entity string, column_name string, ordinal int, spark_type string, max_length int, is_key boolean"
+                          ).write.parquet(f"{tmp_path}/entity_contracts.parquet")
+    found = ingest.lost_corrections(spark, str(tmp_path))
+    assert "body" not in found._jdf.queryExecution().optimizedPlan().toString() and found.count() == 0
