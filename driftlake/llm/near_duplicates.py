@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlake.llm.words import NON_SPACE, mix, pieces, split_words
-from driftlake.session import read_table, scratch_dir, shared_dir
+from driftlake.session import keep_rows, read_table, scratch_dir, shared_dir
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Minwise tokens kept of each document.
 TOKENS = 64
+#: Two bytes tell tokens apart (1 in 65,536 differing ones look equal), and rows with them are moved often.
+TOKEN = np.dtype(np.uint16)
 TREES = 16
 #: Branchings before documents meet; larger branches go on branching in their task.
 DEPTH = 2
@@ -59,7 +61,7 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def minwise_tokens(values: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of ``TOKENS`` orders."""
+    """The least value of the set under each of ``TOKENS`` orders, by its low bits: the high ones of a least value are mostly zero."""
     least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
     low = (values >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(low), 4096):
@@ -67,7 +69,7 @@ def minwise_tokens(values: np.ndarray) -> np.ndarray:
         part ^= part >> np.uint32(15)
         part *= np.uint32(0x2C1B3C6D)
         np.minimum(least, part.min(axis=0), out=least)
-    return least
+    return least.astype(TOKEN)
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -159,7 +161,7 @@ def runs(rows: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
 def with_sizes(met: DataFrame) -> DataFrame:
     """Rows (node, doc_id) of branches in which documents meet, with the size ``n`` of the branch."""
     sizes = met.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    return met.join(sizes, "node").select("node", "doc_id", "n").checkpoint()
+    return keep_rows(met.join(sizes, "node").select("node", "doc_id", "n"), "branches")
 
 
 def branch_on(met: DataFrame, classes: DataFrame, similar: float) -> DataFrame:
@@ -169,13 +171,13 @@ def branch_on(met: DataFrame, classes: DataFrame, similar: float) -> DataFrame:
     """
     def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint32).reshape(-1, TOKENS)
+            tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), TOKEN).reshape(-1, TOKENS)
             for tree in range(TREES):
                 row, node = branches(tokens, mix(rows["node"].to_numpy().view(np.uint64) + np.uint64(tree + 1)), similar)
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), rows["doc_id"].take(pa.array(row))], ["node", "doc_id"])
 
     kind = classes.schema["doc_id"].dataType.simpleString()
-    some = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.substring("tokens", 4 * i + 1, 4).alias("token"))
+    some = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.substring("tokens", TOKEN.itemsize * i + 1, TOKEN.itemsize).alias("token"))
                                for i in range(0, TOKENS, 8)]))
     left = met
     for _ in range(MOST_BRANCHINGS):
@@ -198,7 +200,7 @@ def candidate_links(classes: DataFrame, similar: float) -> DataFrame:
     """
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint32).reshape(-1, TOKENS)
+            tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), TOKEN).reshape(-1, TOKENS)
             for tree in range(TREES):
                 row = np.arange(len(tokens))
                 node = np.full(len(tokens), mix(np.array([tree + 1], np.uint64))[0])
@@ -217,7 +219,7 @@ def candidate_links(classes: DataFrame, similar: float) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["component", "part", "doc_id"])
-        tokens = np.frombuffer(b"".join(rows.tokens), np.uint32).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(rows.tokens), TOKEN).reshape(-1, TOKENS)
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *[
             at + branch_links(tokens[at:to], least, similar) for at, to in runs(rows, ["component", "part"])]], axis=1)
         ids = rows.doc_id.to_numpy()
@@ -265,7 +267,7 @@ def hubs(members: DataFrame, classes: DataFrame) -> DataFrame:
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def typical(part: pd.DataFrame) -> pd.DataFrame:
-        tokens = np.frombuffer(b"".join(part.tokens), np.uint32).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(part.tokens), TOKEN).reshape(-1, TOKENS)
         common = np.array([np.unique(c, return_counts=True) for c in tokens.T], dtype=object)
         part["score"] = (tokens == [v[n.argmax()] for v, n in common]).sum(axis=1)
         return part.nlargest(HUBS, ["score", "doc_id"])[["component", "parts", "doc_id", "score"]]
@@ -338,13 +340,16 @@ def settle(clusters: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
         return pd.DataFrame({"a": ids[root[linked]], "b": ids[linked]})
 
     texts = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "text")
+    parted = not divided.isEmpty()
+    if parted:  # texts are read twice: all of them move once, then those in clusters alone
+        texts = keep_rows(texts.join(clusters.select("doc_id"), "doc_id", "left_semi"), "clustered-texts")
 
     def links_within(groups: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("component", "part"), F.lit(buckets(groups, 8)))
-        return texts.join(groups, "doc_id").groupBy(bucket).applyInPandas(compare, f"a {kind}, b {kind}").checkpoint()
+        return keep_rows(texts.join(groups, "doc_id").groupBy(bucket).applyInPandas(compare, f"a {kind}, b {kind}"), "similar-texts")
 
     members = members.select("doc_id", "component", "part")
-    if divided.isEmpty():
+    if not parted:
         return links_within(members)
     links = links_within(members.union(hubs(divided, classes)).distinct())
     return links.union(links_within(unsettled(divided, links)))

@@ -154,6 +154,25 @@ def test_no_link_is_lost_in_long_chains(spark, monkeypatch):
     assert [r.component_id for r in found] == groups
 
 
+def test_divided_clusters_read_the_texts_no_more_often_than_small_ones(spark, monkeypatch):
+    texts = [" ".join(f"w{i}" for i in range(12 * k, 12 * k + 200)) for k in range(90)]
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            passed.add(len(rows))
+            yield rows
+
+    def readings(task_rows):
+        monkeypatch.setattr(near_duplicates, "TASK_ROWS", task_rows)
+        docs = documents(spark, texts).select("doc_id", "text").mapInPandas(counted, "doc_id long, text string")
+        before = passed.value
+        assert near_duplicates.near_duplicates(docs, 3, 85).select("component_id").distinct().count() == 1
+        return (passed.value - before) / len(texts)
+
+    assert readings(20) <= readings(1000) == 2
+
+
 @pytest.mark.parametrize("trees", [2, 16])
 def test_branches_too_large_for_a_task_lose_no_links(spark, monkeypatch, trees):
     # Few trees give each pair few chances to meet; only many trees let branches be branched on without a loss.
